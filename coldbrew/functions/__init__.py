@@ -1,6 +1,7 @@
 """Column expressions shared by the batch and streaming jobs."""
 
 from coldbrew.functions.dates import (
+    event_time,
     format_timestamp,
     lenient_date,
     lenient_timestamp,
@@ -20,6 +21,7 @@ from coldbrew.functions.money import (
 from coldbrew.functions.text import tokens
 
 __all__ = [
+    "event_time",
     "format_timestamp",
     "lenient_date",
     "lenient_timestamp",

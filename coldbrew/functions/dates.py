@@ -184,3 +184,13 @@ def normalize_date_text(
         df = with_lenient_time(df, source, timestamp=tmp)
         return df.withColumn(output, F.date_format(tmp, out_pattern)).drop(tmp)
     return df.withColumn(output, F.lit(None).cast("string"))
+
+
+def event_time(local_time: Column | str) -> Column:
+    """A TIMESTAMP_NTZ as a TIMESTAMP (the instant with the same wall-clock
+    reading in UTC), for watermarks and event-time windows, which need a
+    TIMESTAMP.  Independent of the session time zone, so one-hour windows
+    line up with the local hours of the original value."""
+    local_time = F.col(local_time) if isinstance(local_time, str) else local_time
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, local_time))

@@ -47,34 +47,40 @@ def cell_day_weather(
     )
 
 
-def quarantine(
+def classify(
     receipts: DataFrame,
     prepared_weather: DataFrame,
     year: int = schemas.DEFAULT_YEAR,
 ) -> DataFrame:
-    """Every receipt row the enrichment drops, with the first reason.
+    """Every receipt row with ``reason``: why the enrichment drops it, or
+    NULL when it reaches the enrichment.
 
     Reasons in precedence: ``not_2022`` (text not in the year), ``bad_date``
     (no lenient date), ``no_position`` (lat or lng NULL), ``no_weather`` (no
     reading in the cell that day), ``not_warm`` (no reading above freezing).
     The receipts meet a deduplicated cell-day summary of the weather, so the
     left join never multiplies rows.  Columns: the 14 raw receipt columns,
-    then ``reason``.
+    then ``reason``.  Works on a receipt stream as well.
     """
-    cells = cell_day_weather(prepared_weather).withColumnRenamed("has_warm", "__has_warm")
+    cells = cell_day_weather(prepared_weather).select(
+        F.col("date").alias("__cdate"),
+        F.col("lat").alias("__clat"),
+        F.col("lng").alias("__clng"),
+        F.col("has_warm").alias("__has_warm"),
+    )
     keyed = receipts.select(
-        "*",
+        *schemas.RECEIPT_COLUMNS,
         lenient_date("date_time").alias("__date"),
         round_to_grid("lat").alias("__lat"),
         round_to_grid("lng").alias("__lng"),
     )
     joined = keyed.join(
         cells,
-        (keyed["__date"] == cells["date"])
-        & (keyed["__lat"] == cells["lat"])
-        & (keyed["__lng"] == cells["lng"]),
+        (F.col("__date") == F.col("__cdate"))
+        & (F.col("__lat") == F.col("__clat"))
+        & (F.col("__lng") == F.col("__clng")),
         "left",
-    ).select(*[keyed[c] for c in keyed.columns], cells["__has_warm"])
+    )
     reason = (
         F.when(~F.coalesce(F.col("date_time").startswith(f"{year}-"), F.lit(False)), F.lit("not_2022"))
         .when(F.col("__date").isNull(), F.lit("bad_date"))
@@ -82,8 +88,16 @@ def quarantine(
         .when(F.col("__has_warm").isNull(), F.lit("no_weather"))
         .when(~F.col("__has_warm"), F.lit("not_warm"))
     )
-    out = joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.select(*schemas.RECEIPT_COLUMNS, "reason")
+    return joined.select(*schemas.RECEIPT_COLUMNS, reason.alias("reason"))
+
+
+def quarantine(
+    receipts: DataFrame,
+    prepared_weather: DataFrame,
+    year: int = schemas.DEFAULT_YEAR,
+) -> DataFrame:
+    """The receipt rows the enrichment drops, with the first reason."""
+    return classify(receipts, prepared_weather, year).where(F.col("reason").isNotNull())
 
 
 def weather_quality(weather: DataFrame) -> DataFrame:

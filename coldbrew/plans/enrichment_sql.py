@@ -63,17 +63,37 @@ def _order_size(col: str = "items_count") -> str:
     )
 
 
-PREPARED_CTES = f"""
+_RAW_WEATHER = f"""prepared_weather AS (
+  SELECT wthr_date, {grid('lat')} AS lat, {grid('lng')} AS lng, avg_tmpr_c, {weather_day()} AS date
+  FROM weather WHERE starts_with(CAST(wthr_date AS VARCHAR), '2022')
+)"""
+
+_CLEAN_WEATHER = f"""raw_weather AS (
+  SELECT wthr_date, {grid('lat')} AS lat, {grid('lng')} AS lng, avg_tmpr_c, {weather_day()} AS date
+  FROM weather WHERE starts_with(CAST(wthr_date AS VARCHAR), '2022')
+),
+prepared_weather AS (
+  SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS wthr_date, lat, lng,
+         avg(avg_tmpr_c) FILTER (WHERE NOT isnan(avg_tmpr_c)) AS avg_tmpr_c, date
+  FROM raw_weather WHERE date IS NOT NULL GROUP BY date, lat, lng
+)"""
+
+
+def enrichment_ctes(receipts_from: str = "receipts", clean_weather: bool = False) -> str:
+    """CTEs of the enrichment: prepared inputs, join, warm rows, statistics.
+
+    ``receipts_from`` is the receipt relation; ``clean_weather`` replaces the
+    raw readings by one mean temperature per cell-day.
+    """
+    weather = _CLEAN_WEATHER if clean_weather else _RAW_WEATHER
+    return f"""
 prepared_receipts AS (
   SELECT id, date_time, franchise_id, franchise_name, restaurant_franchise_id, country, city,
          {grid('lat')} AS lat, {grid('lng')} AS lng, receipt_id, total_cost, discount, items_count,
          arrived_at, CAST(business_time AS DATE) AS date
-  FROM ({with_business_time("(SELECT * FROM receipts WHERE starts_with(date_time, '2022-'))")})
-),
-prepared_weather AS (
-  SELECT wthr_date, {grid('lat')} AS lat, {grid('lng')} AS lng, avg_tmpr_c, {weather_day()} AS date
-  FROM weather WHERE starts_with(CAST(wthr_date AS VARCHAR), '2022')
+  FROM ({with_business_time(f"(SELECT * FROM {receipts_from} WHERE starts_with(date_time, '2022-'))")})
 ),
+{weather},
 joined AS (
   SELECT r.{RECEIPT_COLS.replace(', ', ', r.')}, r.date, w.wthr_date, w.avg_tmpr_c
   FROM prepared_receipts r JOIN prepared_weather w
@@ -105,6 +125,9 @@ enriched AS (
 )
 """
 
+
+PREPARED_CTES = enrichment_ctes()
+
 RECEIPTS_INGEST_SQL = f"SELECT {RECEIPT_COLS}, business_time FROM ({with_business_time('receipts')})"
 
 RECEIPT_DATE_NORMALIZE_SQL = (
@@ -141,3 +164,9 @@ SELECT CAST(id AS VARCHAR) AS id, franchise_id, franchise_name, restaurant_franc
 FROM enriched"""
 PROMOTION_FLAG_BATCH_SQL = f"""WITH {PREPARED_CTES}
 SELECT *, coalesce(avg_tmpr_c > 25.0, false) AS promo_cold_drinks FROM enriched"""
+
+STREAM_PROMOTION_SQL = f"""SELECT *, coalesce(avg_tmpr_c > 25.0, false) AS promo_cold_drinks
+FROM ({STREAM_CONTRACT_PROJECTION_SQL})"""
+
+CLEAN_BATCH_ENRICHMENT_SQL = f"""WITH {enrichment_ctes("(SELECT DISTINCT * FROM receipts)", clean_weather=True)}
+SELECT * FROM enriched"""

@@ -111,3 +111,9 @@ m AS (
 SELECT restaurant_franchise_id, count(*) AS receipts, count(*) FILTER (WHERE hit) AS matched_receipts,
        count(DISTINCT date) AS days, count(DISTINCT date) FILTER (WHERE hit) AS matched_days
 FROM m GROUP BY restaurant_franchise_id"""
+
+STREAM_LATE_RECEIPTS_SQL = f"""
+SELECT id, restaurant_franchise_id, business_time, arrived_at,
+       date_diff('microsecond', business_time, arrived_at) / 3600000000.0 AS delay_hours
+FROM ({with_business_time('receipts')})
+WHERE date_diff('microsecond', business_time, arrived_at) > 86400000000"""
