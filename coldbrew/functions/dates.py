@@ -12,7 +12,6 @@ Everything stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,8 @@ from pyspark.sql import types as T
 LENIENT_TIME_PATTERN = r"^[ \t]*(\d+)-[ \t]*(\d+)-[ \t]*(\d+) [ \t]*(\d+):[ \t]*(\d+):[ \t]*(\d+)"
 # The same, capturing the six numbers and their separators as one group.
 LENIENT_TIME_PATTERN_CORE = r"^[ \t]*(\d+-[ \t]*\d+-[ \t]*\d+ [ \t]*\d+:[ \t]*\d+:[ \t]*\d+)"
+# A well-formed business time at the start of the text.
+STRICT_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?!\d)"
 # A strict business time: exactly 19 characters, two-digit fields.
 STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -35,9 +36,6 @@ _MAX_DAYS = 3_700_000
 _MAX_HOURS = 88_000_000
 _MAX_MINUTES = 5_300_000_000
 _MAX_SECONDS = 320_000_000_000
-# The readable range of instants.
-_MIN_TIME = datetime.datetime(1, 1, 1)
-_MAX_TIME = datetime.datetime(9999, 12, 31, 23, 59, 59, 999999)
 
 
 def _let(value: Column, body) -> Column:
@@ -79,6 +77,35 @@ def _from_fields(a: Column) -> Column:
     return F.when(in_range, base + shift)
 
 
+def _strict_prefix_time(text: Column) -> Column:
+    """Fast path: text that starts with a well-formed ``yyyy-MM-dd HH:mm:ss``
+    naming a real instant, read from fixed positions; NULL otherwise."""
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    return F.when(
+        text.rlike(STRICT_PREFIX_PATTERN) & (field(18, 2) < 60),
+        F.try_make_timestamp_ntz(
+            field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)
+        ),
+    )
+
+
+def _rolled_over_time(text: Column) -> Column:
+    """General path: any lenient text, with month, day and time roll-over."""
+    core = F.regexp_extract(text, LENIENT_TIME_PATTERN_CORE, 1)
+    numbers = F.when(
+        core != "", F.transform(F.split(core, "[^0-9]+", -1), lambda x: x.try_cast("bigint"))
+    )
+    instant = _let(numbers, _from_fields)
+    low = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    high = F.make_timestamp_ntz(
+        F.lit(9999), F.lit(12), F.lit(31), F.lit(23), F.lit(59), F.lit(59.999999).cast("decimal(8,6)")
+    )
+    return _let(instant, lambda t: F.when(t.between(low, high), t))
+
+
 def lenient_timestamp(text: Column | str) -> Column:
     """Business time read leniently, as a TIMESTAMP_NTZ; NULL when unreadable.
 
@@ -88,17 +115,14 @@ def lenient_timestamp(text: Column | str) -> Column:
     ``'n/a'``, empty, NULL) and results outside years 1..9999 give NULL.
     Never raises, whatever the session's ANSI setting.
 
-    One regular-expression pass isolates the six numbers; month, day and
-    time overflow roll over through interval arithmetic (months first, from
-    the first of January, so no day is clamped).
+    Well-formed values (the vast majority) are read from fixed positions in
+    generated code.  Only the rest go through the general path: one
+    regular-expression pass isolates the six numbers and interval arithmetic
+    rolls month, day and time overflow over (months first, from the first
+    of January, so no day is clamped).
     """
     text = F.col(text) if isinstance(text, str) else text
-    core = F.regexp_extract(text, LENIENT_TIME_PATTERN_CORE, 1)
-    numbers = F.when(
-        core != "", F.transform(F.split(core, "[^0-9]+", -1), lambda x: x.try_cast("bigint"))
-    )
-    instant = _let(numbers, _from_fields)
-    return _let(instant, lambda t: F.when(t.between(F.lit(_MIN_TIME), F.lit(_MAX_TIME)), t))
+    return F.coalesce(_strict_prefix_time(text), _rolled_over_time(text))
 
 
 def lenient_date(text: Column | str) -> Column:
