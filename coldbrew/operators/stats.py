@@ -51,6 +51,19 @@ def attach_daily_stats(warm: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.select(*schemas.ENRICHED_COLUMNS)
 
 
-def enrich_with_stats(warm: DataFrame) -> DataFrame:
-    """The batch result: enriched rows plus their restaurant-day statistics."""
-    return attach_daily_stats(warm, daily_order_stats(warm))
+def enrich_with_stats(warm: DataFrame, staging_dir: str | None = None) -> DataFrame:
+    """The batch result: enriched rows plus their restaurant-day statistics.
+
+    With ``staging_dir`` the statistics are computed first (one job that
+    reads only the columns they need) and written there; the join then sees
+    a table of measured size, so Spark broadcasts it while it is below the
+    broadcast threshold and the enriched rows are never shuffled.  Beyond
+    the threshold it falls back to a sort-merge join on the restaurant-day
+    key, with adaptive execution splitting hot keys.  Without a staging
+    folder the plan stays lazy and adaptive execution decides at run time.
+    """
+    stats = daily_order_stats(warm)
+    if staging_dir is not None:
+        stats.write.mode("overwrite").parquet(staging_dir)
+        stats = warm.sparkSession.read.parquet(staging_dir)
+    return attach_daily_stats(warm, stats)

@@ -91,8 +91,12 @@ def daily_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_receipts(spark: SparkSession, tables_dir: str, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
-    """The 25-column enrichment result as a lazy plan (nothing written)."""
-    return stats.enrich_with_stats(warm_enriched_receipts(spark, tables_dir, year))
+    """The 25-column enrichment result.  The restaurant-day statistics are
+    staged first in the session's work folder (see
+    :func:`coldbrew.operators.stats.enrich_with_stats`); the rows stay lazy."""
+    return stats.enrich_with_stats(
+        warm_enriched_receipts(spark, tables_dir, year), fresh_dir(spark, "daily-stats")
+    )
 
 
 def stream_contract_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +128,17 @@ def run_batch_enrichment(
     parquet_path: str,
     csv_path: str,
     year: int = schemas.DEFAULT_YEAR,
-    parquet_files: int | None = 4,
+    parquet_files: int | None = None,
     csv_files: int = 8,
+    staging_dir: str | None = None,
 ) -> EnrichmentRun:
     """Run the whole batch job.
 
     1. Count the prepared inputs (one small job, one row to the driver).
-    2. Write the 25-column result as Parquet, replacing ``parquet_path``.
+    2. Write the 25-column result as Parquet, replacing ``parquet_path``;
+       ``parquet_files`` forces a file count (one extra shuffle), by default
+       the plan's own partitioning decides.  The restaurant-day statistics
+       are staged in ``staging_dir`` (default: a fresh work folder) first.
     3. Export the 22-column stream layout as headered CSV into at most
        ``csv_files`` files, replacing ``csv_path``.  The export reads the
        Parquet just written instead of recomputing the joins, so the plan's
@@ -143,7 +151,8 @@ def run_batch_enrichment(
     counts = prepare.prepared_row_counts(receipts, weather).first()
     log.info("prepared receipts: %d rows, weather: %d rows", counts.receipts_rows, counts.weather_rows)
 
-    result = stats.enrich_with_stats(enrich.warm_enriched(receipts, weather))
+    staging_dir = staging_dir or fresh_dir(spark, "daily-stats")
+    result = stats.enrich_with_stats(enrich.warm_enriched(receipts, weather), staging_dir)
     write_parquet(result, parquet_path, parquet_files)
     written = spark.read.parquet(parquet_path)
     export_csv(enrich.to_stream_contract(written), csv_path, csv_files)
@@ -160,7 +169,7 @@ def batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enrichment result as Parquet (replacing the target) and read it back."""
     path = f"{fresh_dir(spark, 'enriched-parquet')}/table"
-    write_parquet(enriched_receipts(spark, tables_dir), path, 4)
+    write_parquet(enriched_receipts(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 

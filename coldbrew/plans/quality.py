@@ -99,7 +99,7 @@ def clean_enriched_receipts(spark: SparkSession, tables_dir: str, year: int = sc
         "avg_tmpr_c",
         "date",
     )
-    return stats.enrich_with_stats(enrich.warm_enriched(receipts, weather))
+    return stats.enrich_with_stats(enrich.warm_enriched(receipts, weather), fresh_dir(spark, "clean-stats"))
 
 
 def clean_batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
