@@ -203,6 +203,11 @@ def latest_versions(receipts: DataFrame) -> DataFrame:
     )
 
 
+def version_ids(receipts: DataFrame) -> DataFrame:
+    """The distinct ``(receipt_id, id)`` pairs behind the version counts."""
+    return _versions_by_id(receipts).select("receipt_id", "id")
+
+
 def merge_latest_versions(current: DataFrame, current_ids: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert newly arrived receipts into a latest-version table.
 

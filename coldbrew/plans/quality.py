@@ -49,8 +49,8 @@ def receipts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedup_receipts(read_receipts(spark, tables_dir))
 
 
-def receipts_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each receipt number's most recently arrived version."""
+def latest_receipt_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each receipt number's most recently arrived version, computed at once."""
     return quality.latest_versions(read_receipts(spark, tables_dir))
 
 
@@ -107,3 +107,66 @@ def clean_batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'clean-enrichment')}/table"
     write_parquet(clean_enriched_receipts(spark, tables_dir), path)
     return spark.read.parquet(path)
+
+
+# --- latest versions kept by merging arrivals into a target ---------------------------------
+
+
+def _latest_version_dirs(spark: SparkSession, target_root: str) -> int | None:
+    try:
+        versions = spark.read.parquet(f"{target_root}/table").select("version").distinct()
+    except Exception as exc:  # no version written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    return versions.agg(F.max("version")).first()[0]
+
+
+def merge_into_latest_versions(spark: SparkSession, arrived: DataFrame, target_root: str) -> int:
+    """Upsert newly arrived receipts into the latest-version table at
+    ``target_root`` by ``receipt_id``; returns the new version number.
+
+    Every merge writes a new version folder (table and its ``(receipt_id,
+    id)`` pairs) next to the previous ones and never rewrites them, so a
+    failed merge leaves the previous version intact and readers always see
+    a complete version.
+    """
+    current_version = _latest_version_dirs(spark, target_root)
+    if current_version is None:
+        table, ids = quality.latest_versions(arrived), quality.version_ids(arrived)
+        version = 0
+    else:
+        current = read_latest_versions(spark, target_root)
+        current_ids = spark.read.parquet(f"{target_root}/ids").where(F.col("version") == current_version)
+        table, ids = quality.merge_latest_versions(current, current_ids, arrived)
+        version = current_version + 1
+    ids.write.mode("overwrite").parquet(f"{target_root}/ids/version={version}")
+    table.write.mode("overwrite").parquet(f"{target_root}/table/version={version}")
+    return version
+
+
+def read_latest_versions(spark: SparkSession, target_root: str) -> DataFrame:
+    """The latest-version table as of the newest complete merge."""
+    version = _latest_version_dirs(spark, target_root)
+    return spark.read.parquet(f"{target_root}/table/version={version}").select(*quality.LATEST_VERSION_COLUMNS)
+
+
+def upsert_latest_versions(
+    spark: SparkSession, tables_dir: str, target_root: str, daily_merges: int = 7
+) -> DataFrame:
+    """Load all receipts that arrived before the last ``daily_merges``
+    arrival days in one merge, then merge the remaining days one at a time."""
+    receipts = read_receipts(spark, tables_dir)
+    arrival = F.to_date("arrived_at")
+    days = [r.d for r in receipts.select(arrival.alias("d")).distinct().orderBy("d").collect()]
+    cut = days[-daily_merges] if len(days) > daily_merges else days[0]
+    merge_into_latest_versions(spark, receipts.where(arrival < F.lit(cut)), target_root)
+    for day in [d for d in days if d >= cut]:
+        merge_into_latest_versions(spark, receipts.where(arrival == F.lit(day)), target_root)
+    return read_latest_versions(spark, target_root)
+
+
+def receipts_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each receipt number's most recently arrived version, kept by merging
+    the arrivals into a target table in arrival order."""
+    return upsert_latest_versions(spark, tables_dir, fresh_dir(spark, "latest-versions"))

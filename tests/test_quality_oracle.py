@@ -14,6 +14,7 @@ CASES = [
     (Q.weather_duplicate_readings, S.WEATHER_DUPLICATE_READINGS_SQL),
     (Q.weather_cell_day_mean, S.WEATHER_CELL_DAY_MEAN_SQL),
     (Q.receipts_dedup, S.RECEIPTS_DEDUP_SQL),
+    (Q.latest_receipt_versions, S.RECEIPTS_LATEST_VERSION_SQL),
     (Q.receipts_latest_version, S.RECEIPTS_LATEST_VERSION_SQL),
     (Q.receipt_version_conflicts, S.RECEIPT_VERSION_CONFLICTS_SQL),
     (Q.discount_anomalies, S.DISCOUNT_ANOMALIES_SQL),
