@@ -308,45 +308,49 @@ def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 2
     scaled by a weekday factor (the weekday's mean over the overall mean).
     The expected temperature of each forecast day is the mean of the
     restaurant's last ``recent_days`` observed days.  Forecast days are the
-    ``horizon_days`` days after the restaurant's last observed day.  Every
-    step is an aggregate over restaurant-days; the horizon is generated per
-    restaurant with ``sequence``, bounded by ``horizon_days``.
+    ``horizon_days`` days after the restaurant's last observed day.
+
+    One aggregate makes restaurant-days; a window over each restaurant's
+    days (bounded by the calendar, never by receipts) marks its last day;
+    one more aggregate per restaurant computes the fit, the recent
+    temperature and the seven weekday means; the horizon is generated per
+    restaurant with ``sequence``.
     """
     days = (
         warm.where(F.col("restaurant_franchise_id").isNotNull() & ~F.isnan("avg_tmpr_c"))
         .groupBy(*schemas.DAY_KEYS)
         .agg(F.count("receipt_id").cast("double").alias("y"), F.avg("avg_tmpr_c").alias("x"))
-        .withColumn("dow", F.dayofweek("date"))
     )
-    last_day = days.groupBy("restaurant_franchise_id").agg(F.max("date").alias("last_date"))
-    recent = (
-        days.join(last_day, "restaurant_franchise_id")
-        .where(F.col("date") > F.date_sub("last_date", recent_days))
-        .groupBy("restaurant_franchise_id")
-        .agg(F.avg("x").alias("expected_tmpr_c"))
+    per_restaurant = Window.partitionBy("restaurant_franchise_id")
+    days = days.withColumn("last_date", F.max("date").over(per_restaurant)).withColumn(
+        "dow", F.dayofweek("date")
     )
+    recent = F.col("date") > F.date_sub("last_date", recent_days)
     fit = days.groupBy("restaurant_franchise_id").agg(
-        F.avg("y").alias("mean_y"),
-        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
+        F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("history_days"),
+        F.avg("y").alias("mean_y"),
+        F.var_pop("x").alias("vx"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.avg(F.when(recent, F.col("x"))).alias("expected_tmpr_c"),
+        F.array(*[F.avg(F.when(F.col("dow") == d, F.col("y"))) for d in range(1, 8)]).alias("dow_means"),
     )
-    weekday = days.groupBy("restaurant_franchise_id", "dow").agg(F.avg("y").alias("dow_mean"))
-    horizon = last_day.select(
-        "restaurant_franchise_id",
-        F.explode(
-            F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
-        ).alias("forecast_date"),
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    joined = (
-        horizon.join(fit, "restaurant_franchise_id")
-        .join(recent, "restaurant_franchise_id")
-        .join(weekday, ["restaurant_franchise_id", "dow"], "left")
+    fitted = (F.col("history_days") >= 2) & (F.col("vx") > 0)
+    slope = F.when(fitted, F.col("slope")).otherwise(F.lit(0.0))
+    intercept = F.when(fitted, F.col("intercept")).otherwise(F.col("mean_y"))
+    horizon = fit.select(
+        "*",
+        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias(
+            "forecast_date"
+        ),
     )
-    factor = F.when(F.col("mean_y") > 0, F.coalesce(F.col("dow_mean"), F.col("mean_y")) / F.col("mean_y")).otherwise(1.0)
-    base = F.col("intercept") + F.col("slope") * F.col("expected_tmpr_c")
-    expected = F.greatest(F.lit(0.0), base * factor)
-    return joined.select(
+    dow_mean = F.element_at(F.col("dow_means"), F.dayofweek("forecast_date"))
+    factor = F.when(
+        F.col("mean_y") > 0, F.coalesce(dow_mean, F.col("mean_y")) / F.col("mean_y")
+    ).otherwise(F.lit(1.0))
+    expected = F.greatest(F.lit(0.0), (intercept + slope * F.col("expected_tmpr_c")) * factor)
+    return horizon.select(
         "restaurant_franchise_id",
         "forecast_date",
         "expected_tmpr_c",
