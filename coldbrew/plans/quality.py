@@ -140,7 +140,13 @@ def merge_into_latest_versions(spark: SparkSession, arrived: DataFrame, target_r
         current_ids = spark.read.parquet(f"{target_root}/ids").where(F.col("version") == current_version)
         table, ids = quality.merge_latest_versions(current, current_ids, arrived)
         version = current_version + 1
-    ids.write.mode("overwrite").parquet(f"{target_root}/ids/version={version}")
+    ids_path = f"{target_root}/ids/version={version}"
+    ids.write.mode("overwrite").parquet(ids_path)
+    if current_version is not None:
+        # Count versions from the pairs just written instead of recomputing them.
+        written = spark.read.parquet(ids_path)
+        counts = written.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("versions"))
+        table = table.drop("versions").join(counts, "receipt_id").select(*quality.LATEST_VERSION_COLUMNS)
     table.write.mode("overwrite").parquet(f"{target_root}/table/version={version}")
     return version
 
@@ -152,7 +158,7 @@ def read_latest_versions(spark: SparkSession, target_root: str) -> DataFrame:
 
 
 def upsert_latest_versions(
-    spark: SparkSession, tables_dir: str, target_root: str, daily_merges: int = 7
+    spark: SparkSession, tables_dir: str, target_root: str, daily_merges: int = 1
 ) -> DataFrame:
     """Load all receipts that arrived before the last ``daily_merges``
     arrival days in one merge, then merge the remaining days one at a time."""
