@@ -178,8 +178,13 @@ def dedup_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def _versions_by_id(receipts: DataFrame) -> DataFrame:
-    """One row per ``(receipt_id, id)``: copies collapse first."""
-    return receipts.where(F.col("receipt_id").isNotNull()).dropDuplicates(["receipt_id", "id"])
+    """One row per ``(receipt_id, id)``: copies collapse first.
+
+    Rows with equal ``id`` are identical copies, so a distinct over all
+    columns is the same as one per ``(receipt_id, id)``; it runs as a hash
+    aggregate on the row itself, where keeping an arbitrary row per pair
+    would need a sort-based aggregate."""
+    return receipts.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS).dropDuplicates()
 
 
 LATEST_VERSION_COLUMNS = ["receipt_id"] + [c for c in schemas.RECEIPT_COLUMNS if c != "receipt_id"] + ["versions"]
@@ -205,7 +210,7 @@ def latest_versions(receipts: DataFrame) -> DataFrame:
 
 def version_ids(receipts: DataFrame) -> DataFrame:
     """The distinct ``(receipt_id, id)`` pairs behind the version counts."""
-    return _versions_by_id(receipts).select("receipt_id", "id")
+    return receipts.where(F.col("receipt_id").isNotNull()).select("receipt_id", "id").distinct()
 
 
 def merge_latest_versions(current: DataFrame, current_ids: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -216,7 +221,7 @@ def merge_latest_versions(current: DataFrame, current_ids: DataFrame, arrived: D
     and pairs.  Merging batches in arrival order equals computing
     :func:`latest_versions` once over all rows.
     """
-    new_ids = _versions_by_id(arrived).select("receipt_id", "id")
+    new_ids = version_ids(arrived)
     ids = current_ids.select("receipt_id", "id").unionByName(new_ids).dropDuplicates()
     candidates = current.select(*schemas.RECEIPT_COLUMNS).unionByName(
         arrived.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS)
