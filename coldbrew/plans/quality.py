@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,13 +115,16 @@ def clean_batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_version_dirs(spark: SparkSession, target_root: str) -> int | None:
+    """The newest complete version, from the file listing (no job runs)."""
     try:
-        versions = spark.read.parquet(f"{target_root}/table").select("version").distinct()
+        files = spark.read.parquet(f"{target_root}/table").inputFiles()
     except Exception as exc:  # no version written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return versions.agg(F.max("version")).first()[0]
+    found = [re.search(r"/version=(\d+)/", f) for f in files]
+    versions = [int(m.group(1)) for m in found if m]
+    return max(versions) if versions else None
 
 
 def merge_into_latest_versions(spark: SparkSession, arrived: DataFrame, target_root: str) -> int:
