@@ -5,9 +5,9 @@ it with a *lenient* ``yyyy-MM-dd HH:mm:ss`` parser: six numbers of any digit
 count, out-of-range fields rolling over into the next unit (30 February is
 2 March, hour 25 is the next day) and trailing text ignored.  A strict
 ``to_timestamp`` rejects all of that, so the lenient reading is rebuilt here
-from built-in expressions: a regular expression extracts the six numbers and
-integer arithmetic on a proleptic Gregorian day number does the roll-over.
-Everything stays inside whole-stage code generation; no Python runs per row.
+from built-in expressions: well-formed values are read from fixed positions,
+the rest by a regular expression that extracts the six numbers and interval
+arithmetic that rolls overflowing fields over.  No Python runs per row.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Six numbers separated by '-', '-', ' ', ':', ':'; spaces or tabs may precede
-# each number; anything after the seconds is ignored.
-LENIENT_TIME_PATTERN = r"^[ \t]*(\d+)-[ \t]*(\d+)-[ \t]*(\d+) [ \t]*(\d+):[ \t]*(\d+):[ \t]*(\d+)"
-# The same, capturing the six numbers and their separators as one group.
+from coldbrew.schemas import RECEIPT_TIME_FORMAT, WEATHER_DATE_FORMAT
+
+# Six numbers separated by '-', '-', ' ', ':', ':', captured with their
+# separators as one group; spaces or tabs may precede each number; anything
+# after the seconds is ignored.
 LENIENT_TIME_PATTERN_CORE = r"^[ \t]*(\d+-[ \t]*\d+-[ \t]*\d+ [ \t]*\d+:[ \t]*\d+:[ \t]*\d+)"
 # A well-formed business time at the start of the text.
 STRICT_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?!\d)"
@@ -152,7 +153,7 @@ def strict_receipt_time(text: Column | str) -> Column:
     00-23 and minutes and seconds 00-59.  NULL text gives false.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = F.try_to_timestamp(text, F.lit(RECEIPT_TIME_FORMAT))
     return F.coalesce(text.rlike(STRICT_TIME_PATTERN) & parsed.isNotNull(), F.lit(False))
 
 
@@ -162,7 +163,7 @@ def weather_date(wthr_date: Column | str) -> Column:
     w = F.col(wthr_date) if isinstance(wthr_date, str) else wthr_date
     text = w.cast("string")
     return F.when(
-        text.rlike(r"^\d{8}$"), F.try_to_date(text, "yyyyMMdd")
+        text.rlike(r"^\d{8}$"), F.try_to_date(text, WEATHER_DATE_FORMAT)
     )
 
 

@@ -6,7 +6,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from coldbrew.functions import (
     format_timestamp,

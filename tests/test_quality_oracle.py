@@ -30,3 +30,11 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     tables = data_dir(scale)
     assert_same_rows(rows_of_spark(query(spark, tables)), rows_of_sql(duck(tables), sql))
+
+
+def test_weather_report_lists_every_problem(spark):
+    from coldbrew.operators.quality import WEATHER_PROBLEMS
+
+    rows = Q.weather_quality_report(spark, data_dir("odd")).collect()
+    assert [r.problem for r in rows] == WEATHER_PROBLEMS
+    assert all(r.rows >= 0 for r in rows)

@@ -128,7 +128,7 @@ def test_late_and_quarantine_streams(spark, scratch):
     assert_same_rows(rows_of_spark(quarantined), rows_of_spark(quality.quarantine(read_receipts(spark, tables), weather)))
     assert quarantined.count() + accepted.count() == len(RECEIPTS)
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
-    assert {"not_2022", "bad_date", "no_position", "no_weather", "not_warm"} <= reasons
+    assert set(quality.QUARANTINE_REASONS) == reasons
 
 
 def test_word_count_resets_per_second_across_files(spark, scratch):
