@@ -108,26 +108,33 @@ _SUMMARY = T.StructType(
 
 
 def _partition_summary(capacity: int):
-    """Per partition: a frequency summary of at most ``capacity`` words.
-
-    Exact partition counts minus the (capacity+1)-th largest count, keeping
-    the positive ones: every estimate is low by at most N_part/(capacity+1),
-    the guarantee of a Misra-Gries summary, and summaries add up across
-    partitions.  One extra row (word NULL) carries the partition's N.
+    """Per partition: a Misra-Gries frequency summary of at most ``capacity``
+    words, built one Arrow batch at a time.
+
+    Each batch's counts are added to the summary; whenever it holds more
+    than ``capacity`` words, the (capacity+1)-th largest count is subtracted
+    from all of them and the non-positive ones are dropped.  Every such cut
+    removes at least capacity+1 times its size, so the estimates are low by
+    at most N_part/(capacity+1), memory stays bounded by the capacity plus
+    one batch, and summaries add up across partitions.  One extra row (word
+    NULL) carries the partition's N.
     """
 
     def summarize(batches):
-        parts = [b["word"] for b in batches]
-        words = pd.concat(parts, ignore_index=True) if parts else pd.Series([], dtype=object)
-        counts = words.value_counts(sort=True)
-        if len(counts) > capacity:
-            cut = int(counts.iloc[capacity])
-            counts = counts[counts > cut] - cut
+        summary = pd.Series(dtype="int64")
+        n = 0
+        for batch in batches:
+            words = batch["word"]
+            n += len(words)
+            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = int(summary.nlargest(capacity + 1).iloc[-1])
+                summary = summary[summary > cut] - cut
         yield pd.DataFrame(
             {
-                "word": list(counts.index) + [None],
-                "est": [int(c) for c in counts.values] + [0],
-                "n": [0] * len(counts) + [int(len(words))],
+                "word": list(summary.index) + [None],
+                "est": [int(c) for c in summary.values] + [0],
+                "n": [0] * len(summary) + [n],
             }
         )
 
@@ -145,8 +152,9 @@ def approx_top_words(
     below ``(support - error) * N``; each ``est_count`` is within
     ``error * N`` of the exact count.  Each partition builds a summary of
     ``ceil(2 / error)`` counters (error at most half the budget), the
-    summaries are added up by word in one small shuffle, and the cut-off uses
-    the exact N computed as a scalar subquery.
+    summaries are added up by word in one shuffle of at most that many rows
+    per partition, and the cut-off uses the exact N, computed as a scalar
+    subquery.
     """
     capacity = math.ceil(2.0 / error)
     toks = lines.select(F.explode(tokens("value")).alias("word"))
