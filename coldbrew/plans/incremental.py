@@ -1,22 +1,27 @@
 """Incremental enrichment: merge each arrival day's receipts into the table.
 
-The table is a folder of segments, one per run, ``arrival_day=<day>``.  A
-run for day D enriches the receipts that arrived on D, finds the
-restaurant-days they touch, takes the current rows of exactly those
-restaurant-days from the segments of earlier runs, recomputes their
-statistics together with the new rows, and writes the result as segment D.
-The current table holds, for every restaurant-day, the rows of the latest
-segment that contains it; rows of untouched restaurant-days stay in the
-segments that wrote them and are never rewritten.
+The table is a folder of segments, one per run, ``segments/arrival_day=<day>``,
+with a small key index per segment, ``index/arrival_day=<day>`` (one row per
+restaurant-day the segment holds).  A run for day D enriches the receipts
+that arrived on D, finds the restaurant-days they touch, takes the current
+rows of exactly those restaurant-days from earlier segments, recomputes
+their statistics together with the new rows, and writes the result as
+segment D, then its index.  The current table holds, for every
+restaurant-day, the rows of the latest indexed segment that contains it;
+rows of untouched restaurant-days stay in the segments that wrote them and
+are never rewritten.  Finding the latest segment per restaurant-day reads
+only the index, never the rows.
 
 Repeating the run for D reads only segments before D and overwrites
-segment D with the same rows, so it is idempotent; after a failure the
-next run starts from the last segment committed.
+segment D and its index with the same rows, so it is idempotent.  A
+segment counts once its index is written, so after a failure the next run
+redoes the day whose index is missing.
 """
 
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,43 +34,44 @@ from coldbrew.sources import read_receipts, read_weather
 SEGMENT = "arrival_day"
 
 
-def _segments(spark: SparkSession, table_root: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_root)
-    except Exception as exc:  # no segment written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+        return spark.read.parquet(path)
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
 def current_table(spark: SparkSession, table_root: str, before: datetime.date | None = None) -> DataFrame | None:
     """The table as left by the runs (only those before ``before`` if given):
-    for every restaurant-day, the rows of the latest segment holding it."""
-    segments = _segments(spark, table_root)
-    if segments is None:
+    for every restaurant-day, the rows of the latest indexed segment holding it."""
+    index = _read(spark, f"{table_root}/index")
+    segments = _read(spark, f"{table_root}/segments")
+    if index is None or segments is None:
         return None
     if before is not None:
-        segments = segments.where(F.col(SEGMENT) < F.lit(before))
-    index = segments.groupBy(*schemas.DAY_KEYS).agg(F.max(SEGMENT).alias("__latest"))
-    index = index.select(
-        F.col("restaurant_franchise_id").alias("__rid"), F.col("date").alias("__day"), "__latest"
-    )
-    latest = segments.join(
-        index,
-        segments["restaurant_franchise_id"].eqNullSafe(index["__rid"])
-        & (segments["date"] == index["__day"])
-        & (segments[SEGMENT] == index["__latest"]),
+        index = index.where(F.col(SEGMENT) < F.lit(before))
+    latest = index.groupBy("__rid", "__day").agg(F.max(SEGMENT).alias("__latest"))
+    rows = segments.join(
+        latest,
+        segments["restaurant_franchise_id"].eqNullSafe(latest["__rid"])
+        & (segments["date"] == latest["__day"])
+        & (segments[SEGMENT] == latest["__latest"]),
         "inner",
     )
-    return latest.select(*schemas.ENRICHED_COLUMNS)
+    return rows.select(*schemas.ENRICHED_COLUMNS)
 
 
 def last_committed_day(spark: SparkSession, table_root: str) -> datetime.date | None:
-    """The latest arrival day that has a committed segment."""
-    segments = _segments(spark, table_root)
-    if segments is None:
+    """The latest arrival day whose segment is indexed, from the file
+    listing of the index (no job runs)."""
+    index = _read(spark, f"{table_root}/index")
+    if index is None:
         return None
-    return segments.agg(F.max(SEGMENT)).first()[0]
+    days = [re.search(rf"/{SEGMENT}=(\d{{4}}-\d{{2}}-\d{{2}})/", f) for f in index.inputFiles()]
+    found = [datetime.date.fromisoformat(m.group(1)) for m in days if m]
+    return max(found) if found else None
 
 
 def merge_arrival_day(
@@ -98,7 +104,11 @@ def merge_arrival_day(
         ).select(*schemas.WARM_ENRICHED_COLUMNS)
         merged = kept.unionByName(new_rows)
     segment = stats.enrich_with_stats(merged, fresh_dir(spark, "incremental-stats"))
-    segment.write.mode("overwrite").parquet(f"{table_root}/{SEGMENT}={last_day.isoformat()}")
+    name = f"{SEGMENT}={last_day.isoformat()}"
+    segment.write.mode("overwrite").parquet(f"{table_root}/segments/{name}")
+    written = spark.read.parquet(f"{table_root}/segments/{name}")
+    keys = written.select(F.col("restaurant_franchise_id").alias("__rid"), F.col("date").alias("__day"))
+    keys.distinct().write.mode("overwrite").parquet(f"{table_root}/index/{name}")
 
 
 def arrival_days(spark: SparkSession, tables_dir: str) -> list[datetime.date]:

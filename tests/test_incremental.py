@@ -15,7 +15,7 @@ DAYS = sorted({r[-1].date() for r in RECEIPTS})
 
 
 def _segment_files(root: str, day: datetime.date) -> dict:
-    folder = os.path.join(root, f"arrival_day={day.isoformat()}")
+    folder = os.path.join(root, "segments", f"arrival_day={day.isoformat()}")
     return {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
 
 
