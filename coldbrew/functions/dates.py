@@ -1,7 +1,8 @@
 """Date and time expressions.
 
-Receipts carry their business time as raw text.  The original converter read
-it with a *lenient* ``yyyy-MM-dd HH:mm:ss`` parser: six numbers of any digit
+Receipts carry their business time as raw text, meant for a *lenient*
+``yyyy-MM-dd HH:mm:ss`` parser (as ``java.text.SimpleDateFormat`` in lenient
+mode): six numbers of any digit
 count, out-of-range fields rolling over into the next unit (30 February is
 2 March, hour 25 is the next day) and trailing text ignored.  A strict
 ``to_timestamp`` rejects all of that, so the lenient reading is rebuilt here
@@ -198,8 +199,8 @@ def normalize_date_text(
     output: str,
     out_pattern: str = "yyyy-MM-dd",
 ) -> DataFrame:
-    """Re-format a date column of any type as day text, as the original
-    converter does: a timestamp is formatted, a string is read leniently and
+    """Re-format a date column of any type as day text, the way a lenient
+    date converter does: a timestamp is formatted, a string is read leniently and
     formatted, and any other type (DATE included) gives NULL."""
     dtype = df.schema[source].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

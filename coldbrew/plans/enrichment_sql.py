@@ -1,4 +1,4 @@
-"""Reference SQL for the enrichment queries, written for DuckDB.
+"""Expected-result SQL for the enrichment queries, written for DuckDB.
 
 Each constant states in plain SQL what the query of the same name in
 :mod:`coldbrew.plans.enrichment` returns, over views named ``receipts``,

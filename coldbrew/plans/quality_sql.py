@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality jobs, written for DuckDB."""
+"""Expected-result SQL for the data-quality jobs, written for DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the business reports, written for DuckDB."""
+"""Expected-result SQL for the business reports, written for DuckDB."""
 
 from __future__ import annotations
 

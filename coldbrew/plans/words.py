@@ -9,7 +9,7 @@ from coldbrew.sources import read_text_lines
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each line split into tokens exactly as the original stream does."""
+    """Each line cut into tokens at every space, trailing empty pieces dropped."""
     return words.tokenize(read_text_lines(spark, tables_dir))
 
 

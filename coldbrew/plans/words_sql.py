@@ -1,4 +1,4 @@
-"""Reference SQL for the word queries, written for DuckDB over ``text_lines``."""
+"""Expected-result SQL for the word queries, written for DuckDB over ``text_lines``."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@
 * Running totals: a stateful streaming aggregate whose state lives in the
   checkpoint, so totals survive a restart; every micro-batch writes the
   words it updated, and the latest value per word is the total.
-* Socket source: the original application's input, a TCP text socket.
+* Socket source: lines typed into a TCP text socket.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def start_socket_word_count(
     port: int = 9999,
     show_rows: int = 20,
 ) -> StreamingQuery:
-    """The original application: word counts per one-second batch of a
+    """The socket word count: word counts per one-second batch of a
     socket, printed per batch until stopped.  Counts start afresh in every
     micro-batch; only the first ``show_rows`` pairs are printed."""
 

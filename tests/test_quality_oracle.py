@@ -1,4 +1,4 @@
-"""The data-quality jobs agree with their reference SQL on whole tables."""
+"""The data-quality jobs agree with their expected-result SQL on whole tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_expected_sql(spark, scale, query, sql):
     tables = data_dir(scale)
     assert_same_rows(rows_of_spark(query(spark, tables)), rows_of_sql(duck(tables), sql))
 

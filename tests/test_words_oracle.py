@@ -1,4 +1,4 @@
-"""The word queries agree with their reference SQL; sketches meet their bounds."""
+"""The word queries agree with their expected-result SQL; sketches meet their bounds."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_expected_sql(spark, scale, query, sql):
     tables = data_dir(scale)
     assert_same_rows(rows_of_spark(query(spark, tables)), rows_of_sql(duck(tables), sql))
 
