@@ -34,8 +34,8 @@ SELECT 'null_date' AS problem, count(*) FILTER (WHERE wthr_date IS NULL) AS rows
 UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE wthr_date IS NOT NULL AND d IS NULL) FROM keyed
 UNION ALL SELECT 'null_temperature', count(*) FILTER (WHERE avg_tmpr_c IS NULL) FROM keyed
 UNION ALL SELECT 'nan_temperature', count(*) FILTER (WHERE isnan(avg_tmpr_c)) FROM keyed
-UNION ALL SELECT 'repeated_row', coalesce(sum(k - 1), 0) FROM rep
-UNION ALL SELECT 'shared_cell_day', coalesce(sum(k) FILTER (WHERE k >= 2), 0) FROM shared"""
+UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(k - 1), 0) AS BIGINT) FROM rep
+UNION ALL SELECT 'shared_cell_day', CAST(coalesce(sum(k) FILTER (WHERE k >= 2), 0) AS BIGINT) FROM shared"""
 
 WEATHER_DUPLICATE_READINGS_SQL = f"""
 SELECT d AS date, clat AS lat, clng AS lng, count(*) AS readings,
