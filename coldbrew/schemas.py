@@ -66,6 +66,22 @@ WARM_ENRICHED_COLUMNS = RECEIPT_COLUMNS + [
 # The batch result: enriched receipts followed by their day's statistics.
 ENRICHED_COLUMNS = WARM_ENRICHED_COLUMNS + SIZE_CLASSES + ["most_popular_order_type"]
 
+# Types of the enriched rows and of the per restaurant-day class counts.
+WARM_ENRICHED = T.StructType(
+    RECEIPTS.fields
+    + [
+        T.StructField("date", T.DateType()),
+        T.StructField("wthr_date", T.IntegerType()),
+        T.StructField("avg_tmpr_c", T.DoubleType()),
+        T.StructField("real_total_cost", T.DoubleType()),
+        T.StructField("order_size", T.StringType()),
+    ]
+)
+DAILY_COUNTS = T.StructType(
+    [T.StructField("restaurant_franchise_id", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.LongType()) for c in SIZE_CLASSES]
+)
+
 # The 22-column layout that the promotion stream reads, by name and type.
 STREAM_CONTRACT = T.StructType(
     [

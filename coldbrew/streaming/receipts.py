@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldbrew import schemas
 from coldbrew.functions import event_time, lenient_timestamp, most_popular_order_type
 from coldbrew.operators import enrich, prepare, quality, stats
-from coldbrew.streaming.sinks import batch_folder, latest_by_key
+from coldbrew.streaming.sinks import batch_folder, latest_by_key, read_batches
 
 
 
@@ -74,8 +74,8 @@ def current_stats(deltas: DataFrame) -> DataFrame:
 def read_enrichment(spark, output_dir: str) -> DataFrame:
     """The enriched table as of the last committed micro-batch: every row
     with its restaurant-day's current statistics."""
-    rows = spark.read.parquet(f"{output_dir}/rows").drop("batch_id")
-    deltas = spark.read.parquet(f"{output_dir}/deltas").drop("batch_id")
+    rows = read_batches(spark, f"{output_dir}/rows", schemas.WARM_ENRICHED).drop("batch_id")
+    deltas = read_batches(spark, f"{output_dir}/deltas", schemas.DAILY_COUNTS).drop("batch_id")
     return stats.attach_daily_stats(rows, current_stats(deltas))
 
 
@@ -112,7 +112,7 @@ def start_daily_stats(
 
 def read_daily_stats(spark, output_dir: str) -> DataFrame:
     """Current statistics: the latest counts per restaurant-day plus label."""
-    latest = latest_by_key(spark.read.parquet(output_dir), schemas.DAY_KEYS)
+    latest = latest_by_key(read_batches(spark, output_dir, schemas.DAILY_COUNTS), schemas.DAY_KEYS)
     return latest.withColumn("most_popular_order_type", most_popular_order_type())
 
 
