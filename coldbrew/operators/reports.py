@@ -357,3 +357,39 @@ def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 2
         expected.alias("expected_orders"),
         "history_days",
     )
+
+
+def forecast_backtest(warm: DataFrame, holdout_days: int = 7, recent_days: int = 28) -> DataFrame:
+    """Held-out accuracy of :func:`orders_forecast`, per restaurant.
+
+    Each restaurant's last ``holdout_days`` calendar days (counted back from
+    its last observed day) are held out; the forecast is fitted on the days
+    before and compared with the observed daily orders of the held-out days
+    that have observations.  ``mae`` is the forecast's mean absolute error,
+    ``baseline_mae`` that of always predicting the training days' mean.
+    """
+    keyed = warm.where(F.col("restaurant_franchise_id").isNotNull() & ~F.isnan("avg_tmpr_c"))
+    last = Window.partitionBy("restaurant_franchise_id")
+    keyed = keyed.withColumn("__cut", F.date_sub(F.max("date").over(last), holdout_days))
+    train = keyed.where(F.col("date") <= F.col("__cut")).drop("__cut")
+    held = (
+        keyed.where(F.col("date") > F.col("__cut"))
+        .groupBy(*schemas.DAY_KEYS)
+        .agg(F.count("receipt_id").cast("double").alias("actual"))
+        .withColumnRenamed("date", "forecast_date")
+    )
+    baseline = (
+        train.groupBy(*schemas.DAY_KEYS)
+        .agg(F.count("receipt_id").cast("double").alias("y"))
+        .groupBy("restaurant_franchise_id")
+        .agg(F.avg("y").alias("baseline"))
+    )
+    forecast = orders_forecast(train, holdout_days, recent_days)
+    compared = held.join(forecast, ["restaurant_franchise_id", "forecast_date"]).join(
+        baseline, "restaurant_franchise_id"
+    )
+    return compared.groupBy("restaurant_franchise_id").agg(
+        F.count(F.lit(1)).alias("days_compared"),
+        F.avg(F.abs(F.col("expected_orders") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"),
+    )

@@ -95,3 +95,9 @@ def temperature_demand_regression(spark: SparkSession, tables_dir: str) -> DataF
 def daily_orders_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-week daily orders per restaurant from its history and the weather."""
     return reports.orders_forecast(warm_enriched_receipts(spark, tables_dir))
+
+
+def daily_orders_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the next-week forecast per restaurant, against a
+    constant-mean baseline."""
+    return reports.forecast_backtest(warm_enriched_receipts(spark, tables_dir))

@@ -50,3 +50,37 @@ def test_forecast_matches_brute_force(spark, scale):
     assert set(got) == set(expected)
     for key, value in expected.items():
         assert got[key] == pytest.approx(value, rel=1e-6, abs=1e-9)
+
+
+def brute_force_backtest(warm: pd.DataFrame, holdout: int = 7) -> dict:
+    warm = warm[warm["restaurant_franchise_id"].notna() & ~np.isnan(warm["avg_tmpr_c"])]
+    out = {}
+    for rid, g in warm.groupby("restaurant_franchise_id"):
+        cut = g["date"].max() - datetime.timedelta(days=holdout)
+        train, held = g[g["date"] <= cut], g[g["date"] > cut]
+        if train.empty:
+            continue
+        forecast = brute_force(train, horizon=holdout)
+        actual = held.groupby("date")["receipt_id"].count()
+        ydays = train.groupby("date")["receipt_id"].count()
+        pairs = [(forecast[(rid, d)], float(a)) for d, a in actual.items() if (rid, d) in forecast]
+        if pairs:
+            out[rid] = (
+                len(pairs),
+                sum(abs(f - a) for f, a in pairs) / len(pairs),
+                sum(abs(ydays.mean() - a) for _, a in pairs) / len(pairs),
+            )
+    return out
+
+
+def test_backtest_matches_brute_force(spark):
+    tables = data_dir("sf0.01")
+    warm = duck(tables).execute(enrichment_sql.WARM_ENRICHED_RECEIPTS_SQL).fetchdf()
+    warm["date"] = pd.to_datetime(warm["date"]).dt.date
+    expected = brute_force_backtest(warm)
+    got = {r.restaurant_franchise_id: (r.days_compared, r.mae, r.baseline_mae) for r in reports.daily_orders_backtest(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for rid, (n, mae, base) in expected.items():
+        assert got[rid][0] == n
+        assert got[rid][1] == pytest.approx(mae, rel=1e-6, abs=1e-9)
+        assert got[rid][2] == pytest.approx(base, rel=1e-6, abs=1e-9)
