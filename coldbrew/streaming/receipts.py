@@ -1,9 +1,11 @@
 """Receipt streams: enrichment, running statistics, deduplication, lateness,
 quarantine and watermarked hourly counts.
 
-Receipts arrive as an append-only stream; weather is a table read at each
-micro-batch (a stream-static join).  Every query is checkpointed, so a
-restart resumes where it stopped without loss or repeats.
+Receipts arrive as an append-only stream; weather is a static table joined to
+every micro-batch (a stream-static join).  The prepared weather is cached
+once when a query starts, so micro-batches do not re-read and re-parse it.
+Every query is checkpointed, so a restart resumes where it stopped without
+loss or repeats.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ def start_enrichment(
     day's counts; :func:`read_enrichment` sums them and derives the label.
     """
     rows_dir, deltas_dir = f"{output_dir}/rows", f"{output_dir}/deltas"
+    prepared_weather = prepared_weather.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         warm = warm_stream(batch, prepared_weather).persist()
@@ -95,7 +98,7 @@ def start_daily_stats(
     receipts still count, at the cost of keeping one state row per
     restaurant-day.
     """
-    warm = warm_stream(receipts, prepared_weather)
+    warm = warm_stream(receipts, prepared_weather.persist())
     counts = warm.groupBy(*schemas.DAY_KEYS).agg(
         *[
             F.count(F.when(F.col("order_size") == F.lit(c), F.col("receipt_id"))).alias(c)
@@ -172,6 +175,7 @@ def start_quarantine(
     to ``quarantine/`` with their reason, the rest to ``accepted/``; both
     written per micro-batch under its id, so together they hold every
     arriving row exactly once."""
+    prepared_weather = prepared_weather.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         reasoned = quality.classify(batch, prepared_weather, year).persist()
