@@ -29,7 +29,9 @@ def brute_force(warm: pd.DataFrame, horizon: int = 7, recent: int = 28) -> dict:
             slope, intercept = 0.0, y.mean()
         last = g["date"].max()
         expected_t = g[g["date"] > last - datetime.timedelta(days=recent)]["x"].mean()
-        dows = {d: y[[dd.isoweekday() % 7 + 1 == d for dd in g["date"]]].mean() for d in range(1, 8)}
+        weekday = pd.Series(y, index=[dd.isoweekday() % 7 + 1 for dd in g["date"]])
+        means = weekday.groupby(level=0).mean()
+        dows = {d: means.get(d, float("nan")) for d in range(1, 8)}
         for k in range(1, horizon + 1):
             day = last + datetime.timedelta(days=k)
             dow = day.isoweekday() % 7 + 1
