@@ -170,21 +170,27 @@ def run_batch_enrichment(
 
 
 def batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch job into a fresh work folder and return the written table."""
+    """The batch enrichment: each 2022 receipt with its cell's daily weather
+    above freezing, net cost, size class and restaurant-day statistics,
+    written as Parquet and exported as CSV in a fresh work folder; returns
+    the written table."""
     root = fresh_dir(spark, "batch-enrichment")
     run = run_batch_enrichment(spark, tables_dir, f"{root}/parquet", f"{root}/csv")
     return spark.read.parquet(run.parquet_path)
 
 
 def enriched_parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the enrichment result as Parquet (replacing the target) and read it back."""
+    """The 25-column enrichment written as Parquet without partition
+    directories, replacing the target; returns the table read back."""
     path = f"{fresh_dir(spark, 'enriched-parquet')}/table"
     write_parquet(enriched_receipts(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def enriched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the enrichment in the stream layout and read the folder back."""
+    """The enrichment exported as headered CSV in the 22-column stream layout,
+    at most 8 files, replacing the target; returns the folder read back
+    under the declared schema."""
     path = f"{fresh_dir(spark, 'enriched-csv')}/export"
     export_csv(enrich.to_stream_contract(enriched_receipts(spark, tables_dir)), path, 8)
     return read_export(spark, path, schemas.STREAM_CONTRACT)

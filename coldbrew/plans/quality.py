@@ -27,7 +27,8 @@ def write_quarantine(spark: SparkSession, tables_dir: str, path: str, year: int
 
 
 def receipt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine job into a fresh work folder; returns the written table."""
+    """Every receipt row the enrichment drops, with the first reason, written
+    as its own table in a fresh work folder; returns the written table."""
     return write_quarantine(spark, tables_dir, f"{fresh_dir(spark, 'quarantine')}/table")
 
 
@@ -105,7 +106,8 @@ def clean_enriched_receipts(spark: SparkSession, tables_dir: str, year: int = sc
 
 
 def clean_batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean enrichment as Parquet (replacing the target) and return it."""
+    """The enrichment over each receipt record once and one mean temperature
+    per cell-day, written as Parquet; returns the written table."""
     path = f"{fresh_dir(spark, 'clean-enrichment')}/table"
     write_parquet(clean_enriched_receipts(spark, tables_dir), path)
     return spark.read.parquet(path)
