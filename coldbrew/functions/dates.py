@@ -32,8 +32,8 @@ STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # A field above its bound always lands beyond year 9999 (each bound is a bit
 # more than 10,000 years); capping the fields keeps the interval in range.
-_MAX_YEAR = 9999
-_MAX_MONTHS = 120_001
+_MAX_YEAR = 10_001
+_MAX_MONTHS = 120_013
 _MAX_DAYS = 3_700_000
 _MAX_HOURS = 88_000_000
 _MAX_MINUTES = 5_300_000_000
@@ -51,7 +51,14 @@ def _let(value: Column, body) -> Column:
 
 
 def _from_fields(a: Column) -> Column:
-    """The lenient instant from the array of six numbers ``a``."""
+    """The lenient instant from the array of six numbers ``a``.
+
+    Year and month are first normalised to a calendar month (month 0 is
+    December of the year before, month 13 January after).  That month's
+    first day is built directly when its year lies in 1..9999; years 0, -1
+    and 10000, which days or times can still carry into range, are built
+    one 400-year Gregorian cycle (4800 months) away and shifted back.
+    """
     y, mo, d, h, mi, s = [F.element_at(a, i) for i in range(1, 7)]
     in_range = (
         (y <= _MAX_YEAR)
@@ -61,22 +68,24 @@ def _from_fields(a: Column) -> Column:
         & (mi <= _MAX_MINUTES)
         & (s <= _MAX_SECONDS)
     )
-    # Year 0 is shifted by 400 years (4800 months), one whole Gregorian cycle.
-    year0 = y == 0
+    months = y * 12 + (mo - 1)
+    year = ((months - F.pmod(months, F.lit(12))) / 12).cast("long")
+    cycles = F.when(year < 1, F.lit(1)).when(year > 9999, F.lit(-1)).otherwise(F.lit(0))
     base = F.make_timestamp_ntz(
-        F.when(year0, F.lit(400)).otherwise(y).cast("int"),
-        F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
+        (year + cycles * 400).cast("int"),
+        (F.pmod(months, F.lit(12)) + 1).cast("int"),
+        F.lit(1), F.lit(0), F.lit(0), F.lit(0),
     )
     shift = F.make_interval(
         F.lit(0),
-        (mo - 1 - F.when(year0, F.lit(4800)).otherwise(F.lit(0))).cast("int"),
+        (cycles * -4800).cast("int"),
         F.lit(0),
         (d - 1).cast("int"),
         h.cast("int"),
         F.lit(0),
         (mi * 60 + s).cast("decimal(18,6)"),
     )
-    return F.when(in_range, base + shift)
+    return F.when(in_range & (year <= 10000), base + shift)
 
 
 def _strict_prefix_time(text: Column) -> Column:

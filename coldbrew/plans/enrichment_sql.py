@@ -29,10 +29,15 @@ def with_business_time(source: str) -> str:
                             AND TIMESTAMP '9999-12-31 23:59:59.999999' THEN ts END AS business_time
     FROM (
       SELECT *,
-        CASE WHEN n[1] <= 9999 AND n[2] <= 120001 AND n[3] <= 3700000 AND n[4] <= 88000000
-                  AND n[5] <= 5300000000 AND n[6] <= 320000000000 THEN
-          make_timestamp(CASE WHEN n[1] = 0 THEN 400 ELSE n[1] END, 1, 1, 0, 0, 0)
-            + to_months(CAST(n[2] - 1 - CASE WHEN n[1] = 0 THEN 4800 ELSE 0 END AS INTEGER))
+        CASE WHEN n[1] <= 10001 AND n[2] <= 120013 AND n[3] <= 3700000 AND n[4] <= 88000000
+                  AND n[5] <= 5300000000 AND n[6] <= 320000000000
+                  AND CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) <= 10000 THEN
+          make_timestamp(CAST(CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) AS BIGINT)
+                           + CASE WHEN CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) < 1 THEN 400
+                                  WHEN CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) > 9999 THEN -400 ELSE 0 END,
+                         CAST(((((n[1] * 12 + n[2] - 1) % 12) + 12) % 12) + 1 AS BIGINT), 1, 0, 0, 0)
+            + to_months(CAST(CASE WHEN CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) < 1 THEN -4800
+                                  WHEN CAST(floor((n[1] * 12 + n[2] - 1) / 12) AS BIGINT) > 9999 THEN 4800 ELSE 0 END AS INTEGER))
             + to_days(CAST(n[3] - 1 AS INTEGER))
             + to_hours(n[4])
             + to_seconds(CAST(n[5] * 60 + n[6] AS DOUBLE))
