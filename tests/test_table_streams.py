@@ -29,3 +29,11 @@ def test_work_folders_live_under_the_checkpoint_folder(spark):
     root = work_root(spark)
     first, second = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_socket_source_is_a_line_stream_without_connecting(spark):
+    from coldbrew.streaming.words import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in lines.schema.fields] == [("value", "string")]
