@@ -220,19 +220,28 @@ def merge_latest_versions(current: DataFrame, current_ids: DataFrame, arrived: D
     ``current_ids`` its ``(receipt_id, id)`` pairs.  Returns the new table
     and pairs.  Merging batches in arrival order equals computing
     :func:`latest_versions` once over all rows.
+
+    Only the receipt numbers that arrived are recomputed: their current row
+    and the new records meet in a small aggregate, while every other row of
+    the table passes through an anti-join unchanged.
     """
-    new_ids = version_ids(arrived)
-    ids = current_ids.select("receipt_id", "id").unionByName(new_ids).dropDuplicates()
-    candidates = current.select(*schemas.RECEIPT_COLUMNS).unionByName(
-        arrived.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS)
+    incoming = arrived.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS)
+    touched = incoming.select("receipt_id").distinct()
+    new_pairs = version_ids(arrived).join(current_ids.select("receipt_id", "id"), ["receipt_id", "id"], "left_anti")
+    ids = current_ids.select("receipt_id", "id").unionByName(new_pairs)
+    candidates = (
+        current.join(touched, "receipt_id", "left_semi").select(*schemas.RECEIPT_COLUMNS).unionByName(incoming)
     )
     record = F.struct(*[F.col(c) for c in schemas.RECEIPT_COLUMNS])
     latest = candidates.groupBy("receipt_id").agg(F.max_by(record, F.struct("arrived_at", "id")).alias("r"))
-    counts = ids.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("versions"))
-    table = latest.join(counts, "receipt_id").select(
+    counts = ids.join(touched, "receipt_id", "left_semi").groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+    changed = latest.join(counts, "receipt_id").select(
         "receipt_id", *[F.col(f"r.{c}").alias(c) for c in schemas.RECEIPT_COLUMNS if c != "receipt_id"], "versions"
     )
-    return table, ids
+    unchanged = current.join(touched, "receipt_id", "left_anti").select(*LATEST_VERSION_COLUMNS)
+    return unchanged.unionByName(changed), ids
 
 
 def version_conflicts(receipts: DataFrame) -> DataFrame:

@@ -38,3 +38,12 @@ def test_weather_report_lists_every_problem(spark):
     rows = Q.weather_quality_report(spark, data_dir("odd")).collect()
     assert [r.problem for r in rows] == WEATHER_PROBLEMS
     assert all(r.rows >= 0 for r in rows)
+
+
+def test_daily_merges_equal_one_computation(spark):
+    import tempfile
+
+    tables = data_dir("odd")
+    target = tempfile.mkdtemp(prefix="latest-")
+    merged = Q.upsert_latest_versions(spark, tables, target, daily_merges=4)
+    assert_same_rows(rows_of_spark(merged), rows_of_sql(duck(tables), S.RECEIPTS_LATEST_VERSION_SQL))
