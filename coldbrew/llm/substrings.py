@@ -19,6 +19,10 @@ from coldbrew.llm.parsing import Powers, parse, string_hashes
 
 #: Bytes of text whose phrases one task compares at a time.
 BUCKET_BYTES = 64 << 20
+#: Parts of a bucket in which strings are compared; each phrase has many.
+PARTS = 8
+#: Bytes of text whose phrases are packed together.
+HELD_BYTES = 8 << 20
 _BLOCK = {"trigger": np.uint64, "content": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.uint8}
 FOUND = "doc_id long, first int, last int, trigger long, repeated boolean"
 
@@ -30,26 +34,38 @@ def _phrase_blocks(documents: DataFrame, length: int, buckets: int) -> DataFrame
     def run(batches):
         powers = Powers()
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            parsed = [parse(text.encode(), length, powers) for text in texts(batch)]
-            if not any(len(phrases.first) for phrases in parsed):
-                continue
-            columns = {
-                "trigger": np.concatenate([p.trigger for p in parsed]),
-                "content": np.concatenate([p.content for p in parsed]),
-                "doc_id": np.repeat(np.array(ids, np.int64), [len(p.first) for p in parsed]),
-                "first": np.concatenate([p.first for p in parsed]),
-                "size": np.concatenate([p.last - p.first for p in parsed]),
-            }
-            bucket = (columns["trigger"] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            present, starts = np.unique(bucket[order], return_index=True)
-            ends = np.append(starts[1:], len(order))
-            packed = [
-                pa.array([columns[name][order[a:b]].astype(kind).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-                for name, kind in _BLOCK.items()
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *packed], ["bucket", *_BLOCK])
+            yield from map(pack, parsed_documents(batch, powers))
+
+    def parsed_documents(batch, powers):
+        ids, parsed, size = [], [], 0
+        for number, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
+            ids.append(number)
+            parsed.append(parse(text.encode(), length, powers))
+            size += len(text)
+            if size > HELD_BYTES:
+                yield ids, parsed
+                ids, parsed, size = [], [], 0
+        yield ids, parsed
+
+    def pack(documents):
+        ids, parsed = documents
+        none = [np.zeros(0, np.int64)]
+        columns = {
+            "trigger": np.concatenate([p.trigger for p in parsed] or none).view(np.uint64),
+            "content": np.concatenate([p.content for p in parsed] or none),
+            "doc_id": np.repeat(np.array(ids, np.int64), [len(p.first) for p in parsed]),
+            "first": np.concatenate([p.first for p in parsed] or none),
+            "size": np.concatenate([p.last - p.first for p in parsed] or none),
+        }
+        bucket = (columns["trigger"] % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        present, starts = np.unique(bucket[order], return_index=True)
+        ends = np.append(starts[1:], len(order))[: len(starts)]
+        packed = [
+            pa.array([columns[name][order[a:b]].astype(kind).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+            for name, kind in _BLOCK.items()
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *packed], ["bucket", *_BLOCK])
 
     return documents.mapInArrow(run, "bucket int, " + ", ".join(f"{name} binary" for name in _BLOCK))
 
@@ -156,7 +172,7 @@ def repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame:
         _phrase_blocks(documents, length, buckets).groupBy("bucket").applyInArrow(_compare_phrases, FOUND), "phrases"
     )
     suffixes = _suffixes(documents, found.where("not repeated").drop("repeated"), length)
-    strings = suffixes.groupBy(F.pmod("trigger", F.lit(buckets))).applyInArrow(
+    strings = suffixes.groupBy(F.pmod("trigger", F.lit(PARTS * buckets))).applyInArrow(
         _compare_suffixes(length), "doc_id long, first int, last int"
     )
     runs = found.where("repeated").select("doc_id", "first", "last").union(strings)
