@@ -96,7 +96,7 @@ def _strict_prefix_time(text: Column) -> Column:
         return F.substring(text, pos, length).cast("int")
 
     return F.when(
-        text.rlike(STRICT_PREFIX_PATTERN) & (field(18, 2) < 60),
+        text.rlike(STRICT_PREFIX_PATTERN) & (field(18, 2) < 60) & (field(1, 4) >= 1),
         F.try_make_timestamp_ntz(
             field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)
         ),
@@ -197,9 +197,21 @@ def format_timestamp(ts: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     """Timestamp written with ``pattern`` as local time; NULL-safe.
 
     Fractions are truncated, never rounded: 23:59:59.9 stays on its day.
+    ``date_format`` would move local times that the session's zone skips when
+    clocks change; the JSON writer formats them as they are.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, pattern)
+    written = F.to_json(F.struct(ts.cast("timestamp_ntz").alias("t")), {"timestampNTZFormat": pattern})
+    return F.get_json_object(written, "$.t")
+
+
+def parse_timestamp(text: Column | str, pattern: str) -> Column:
+    """Text read with ``pattern`` as a TIMESTAMP_NTZ, without zone conversion;
+    NULL when it does not match."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(
+        F.to_json(F.struct(text.alias("t"))), "t timestamp_ntz", {"timestampNTZFormat": pattern}
+    )["t"]
 
 
 def normalize_date_text(
@@ -207,20 +219,31 @@ def normalize_date_text(
     source: str,
     output: str,
     out_pattern: str = "yyyy-MM-dd",
+    in_pattern: str | None = None,
 ) -> DataFrame:
     """Re-format a date column of any type as day text, the way a lenient
-    date converter does: a timestamp is formatted, a string is read leniently and
-    formatted, and any other type (DATE included) gives NULL."""
+    date converter does: a timestamp is formatted, a string is read and
+    formatted, and any other type (DATE included) gives NULL.  Strings are read
+    leniently as business times, or with ``in_pattern`` if one is given."""
     dtype = df.schema[source].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return df.withColumn(output, F.date_format(source, out_pattern))
+        return df.withColumn(output, format_timestamp(source, out_pattern))
     if isinstance(dtype, T.StringType):
-        tmp = f"__nd_{output}"
-        df = with_lenient_time(df, source, timestamp=tmp)
-        return df.withColumn(output, F.date_format(tmp, out_pattern)).drop(tmp)
+        read = parse_timestamp(source, in_pattern) if in_pattern else lenient_timestamp(source)
+        return df.withColumn(output, format_timestamp(read, out_pattern))
     return df.withColumn(output, F.lit(None).cast("string"))
 
 
+def local_floor(local_time: Column | str, unit: str) -> Column:
+    """A TIMESTAMP_NTZ truncated to the whole ``second`` or ``hour``.  Unlike
+    ``date_trunc``, it never passes through the session's time zone."""
+    local_time = (F.col(local_time) if isinstance(local_time, str) else local_time).cast("timestamp_ntz")
+    seconds = F.date_part(F.lit("SECOND"), local_time)
+    if unit == "second":
+        return local_time - F.make_dt_interval(secs=seconds % 1)
+    return local_time - F.make_dt_interval(mins=F.minute(local_time), secs=seconds)
+
+
 def event_time(local_time: Column | str) -> Column:
     """A TIMESTAMP_NTZ as a TIMESTAMP (the instant with the same wall-clock
     reading in UTC), for watermarks and event-time windows, which need a

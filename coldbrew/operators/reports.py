@@ -369,8 +369,8 @@ def forecast_backtest(warm: DataFrame, holdout_days: int = 7, recent_days: int =
     ``baseline_mae`` that of always predicting the training days' mean.
     """
     keyed = warm.where(F.col("restaurant_franchise_id").isNotNull() & ~F.isnan("avg_tmpr_c"))
-    last = Window.partitionBy("restaurant_franchise_id")
-    keyed = keyed.withColumn("__cut", F.date_sub(F.max("date").over(last), holdout_days))
+    last = keyed.groupBy("restaurant_franchise_id").agg(F.date_sub(F.max("date"), holdout_days).alias("__cut"))
+    keyed = keyed.join(last, "restaurant_franchise_id")
     train = keyed.where(F.col("date") <= F.col("__cut")).drop("__cut")
     held = (
         keyed.where(F.col("date") > F.col("__cut"))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldbrew.functions import tokens
+from coldbrew.functions.dates import local_floor
 
 
 def batch_start(received_at: str = "received_at"):
     """The one-second batch of a line: its arrival time truncated to the second."""
-    return F.date_trunc("second", F.col(received_at)).cast(T.TimestampNTZType())
+    return local_floor(received_at, "second")
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from coldbrew import schemas
 from coldbrew.operators import enrich, prepare, stats
@@ -136,36 +135,29 @@ def run_batch_enrichment(
     """Run the whole batch job.
 
     1. Compute the restaurant-day statistics and stage them in
-       ``staging_dir`` (default: a fresh work folder).  The same job counts
-       the prepared receipts and weather rows through observed metrics, so
-       the counts cost no extra pass over the inputs.
+       ``staging_dir`` (default: a fresh work folder), and count the prepared
+       receipts and weather rows.
     2. Write the 25-column result as Parquet, replacing ``parquet_path``;
        ``parquet_files`` forces a file count (one extra shuffle), by default
        the plan's own partitioning decides.
     3. Export the 22-column stream layout as headered CSV into at most
        ``csv_files`` files, replacing ``csv_path``.  The export reads the
-       Parquet just written, so the lineage is cut at a durable, shared
-       table and the files are merged without a shuffle.
+       Parquet just written, so the lineage is cut at a durable, shared table.
 
     Failures propagate.
     """
-    counted_receipts, counted_weather = Observation("prepared_receipts"), Observation("prepared_weather")
     receipts = prepare.prepare_receipts(read_receipts(spark, tables_dir), year)
     weather = prepare.prepare_weather(read_weather(spark, tables_dir), year)
     staging_dir = staging_dir or fresh_dir(spark, "daily-stats")
-    observed = enrich.warm_enriched(
-        receipts.observe(counted_receipts, F.count(F.lit(1)).alias("rows")),
-        weather.observe(counted_weather, F.count(F.lit(1)).alias("rows")),
-    )
-    stats.daily_order_stats(observed).write.mode("overwrite").parquet(staging_dir)
-    receipts_rows, weather_rows = counted_receipts.get["rows"], counted_weather.get["rows"]
+    warm = enrich.warm_enriched(receipts, weather)
+    stats.daily_order_stats(warm).write.mode("overwrite").parquet(staging_dir)
+    receipts_rows, weather_rows = receipts.count(), weather.count()
     log.info("prepared receipts: %d rows, weather: %d rows", receipts_rows, weather_rows)
 
-    warm = enrich.warm_enriched(receipts, weather)
     result = stats.attach_daily_stats(warm, spark.read.parquet(staging_dir))
     write_parquet(result, parquet_path, parquet_files)
     written = spark.read.parquet(parquet_path)
-    export_csv(enrich.to_stream_contract(written), csv_path, csv_files, shuffle=False)
+    export_csv(enrich.to_stream_contract(written), csv_path, csv_files)
     return EnrichmentRun(receipts_rows, weather_rows, parquet_path, csv_path)
 
 

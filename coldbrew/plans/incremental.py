@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from coldbrew import schemas
 from coldbrew.operators import enrich, prepare, stats
+from coldbrew.plans.enrichment import enriched_receipts
 from coldbrew.session import fresh_dir
 from coldbrew.sources import read_receipts, read_weather
 
@@ -151,6 +152,7 @@ def incremental_enrichment_by_day(spark: SparkSession, tables_dir: str, daily_ru
     run_incremental(spark, tables_dir, root, days, initial_through=initial)
     if days:
         merge_arrival_day(spark, tables_dir, root, days[-1])
-    return current_table(spark, root)
+    current = current_table(spark, root)
+    return enriched_receipts(spark, tables_dir) if current is None else current
 
 

@@ -166,6 +166,8 @@ def upsert_latest_versions(
     receipts = read_receipts(spark, tables_dir)
     arrival = F.to_date("arrived_at")
     days = [r.d for r in receipts.select(arrival.alias("d")).distinct().orderBy("d").collect()]
+    if not days:
+        return quality.latest_versions(receipts)
     cut = days[-daily_merges] if len(days) > daily_merges else days[0]
     merge_into_latest_versions(spark, receipts.where(arrival < F.lit(cut)), target_root)
     for day in [d for d in days if d >= cut]:

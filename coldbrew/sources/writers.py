@@ -33,21 +33,14 @@ def write_parquet(df: DataFrame, path: str, num_files: int | None = None) -> Non
     df.write.mode("overwrite").parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, max_files: int = 8, shuffle: bool = True) -> None:
+def export_csv(df: DataFrame, path: str, max_files: int = 8) -> None:
     """Write ``df`` as headered CSV in at most ``max_files`` files, replacing ``path``.
 
-    By default the rows are redistributed round-robin into ``max_files``
-    partitions, so only the final write narrows to that many tasks (a
-    ``coalesce`` would narrow the whole upstream stage, joins included).
-    When ``df`` is a plain scan of a written table, ``shuffle=False`` merges
-    its splits with ``coalesce`` instead and moves no data over the network.
+    The rows are redistributed round-robin, so files are equally large and only
+    the final write narrows to that many tasks (a ``coalesce`` would narrow the
+    read and any joins before it too).
     """
-    (
-        (df.repartition(max_files) if shuffle else df.coalesce(max_files))
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )
+    df.repartition(max_files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -10,13 +10,14 @@ loss or repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coldbrew import schemas
 from coldbrew.functions import event_time, lenient_timestamp, most_popular_order_type
+from coldbrew.functions.dates import local_floor
 from coldbrew.operators import enrich, prepare, quality, stats
 from coldbrew.streaming.sinks import batch_folder, latest_by_key, read_batches
 
@@ -123,26 +124,17 @@ def start_dedup(
     receipts: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 day",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Pass each receipt record once.
-
-    Copies of a record carry the same ``arrived_at``, so deduplicating on
-    ``id`` within the watermark on ``arrived_at`` catches every copy while
-    the state keeps only ids from the last ``lateness`` of arrivals (bounded
-    state instead of every id ever seen).  Assumes the stream arrives in
-    ``arrived_at`` order up to ``lateness``.  Output is an append-only
-    Parquet sink with exactly-once commits.
+    """Pass each receipt record once, however late its copies arrive.
+
+    Every id seen stays in the checkpointed state, so no record is dropped for
+    its age; keep the state in RocksDB, where it takes disk and not heap.
+    Output is an append-only Parquet sink with exactly-once commits.
     """
-    unique = (
-        receipts.withColumn("__arrival", event_time("arrived_at"))
-        .withWatermark("__arrival", lateness)
-        .dropDuplicatesWithinWatermark(["id"])
-        .drop("__arrival")
-    )
     writer = (
-        unique.writeStream.format("parquet")
+        receipts.dropDuplicates(["id"])
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
@@ -202,6 +194,22 @@ HOURLY = T.StructType(
 )
 
 
+def _in_future(business_time: str | Column) -> Column:
+    """Whether a business time lies more than a day after the arrival."""
+    time = F.col(business_time) if isinstance(business_time, str) else business_time
+    return time > F.col("arrived_at") + F.expr("INTERVAL 1 DAY")
+
+
+def start_future_receipts(
+    receipts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = False
+) -> StreamingQuery:
+    """Route receipts dated more than a day after their arrival, which the
+    hourly counts leave out, to their own append-only Parquet sink."""
+    future = receipts.where(_in_future(lenient_timestamp("date_time")))
+    writer = future.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _trigger(writer, available_now, None).start(output_dir)
+
+
 def start_hourly_counts(
     receipts: DataFrame,
     output_dir: str,
@@ -215,14 +223,18 @@ def start_hourly_counts(
     Rows whose business time is already behind the watermark when they
     arrive are dropped, which is what bounds the state: only open hours are
     kept.  Rows without a readable business time cannot be placed in an
-    hour and are skipped.
+    hour and are skipped.  A business time more than a day after the arrival is
+    a typing error; it would close all hours before it, so these rows go to
+    :func:`start_future_receipts` instead.
     """
     timed = (
-        receipts.select("restaurant_franchise_id", lenient_timestamp("date_time").alias("business_time"))
-        .where(F.col("business_time").isNotNull())
+        receipts.select(
+            "restaurant_franchise_id", "arrived_at", lenient_timestamp("date_time").alias("business_time")
+        )
+        .where(F.col("business_time").isNotNull() & ~_in_future("business_time"))
         .select(
             "restaurant_franchise_id",
-            F.date_trunc("hour", "business_time").cast(T.TimestampNTZType()).alias("hour_start"),
+            local_floor("business_time", "hour").alias("hour_start"),
             event_time("business_time").alias("event"),
         )
     )

@@ -104,11 +104,11 @@ def start_socket_word_count(
     spark: SparkSession,
     host: str = "localhost",
     port: int = 9999,
-    show_rows: int = 20,
 ) -> StreamingQuery:
     """The socket word count: word counts per one-second batch of a
     socket, printed per batch until stopped.  Counts start afresh in every
-    micro-batch; only the first ``show_rows`` pairs are printed."""
+    micro-batch.  Every word is printed: the rows are fetched one partition at a
+    time."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -116,7 +116,8 @@ def start_socket_word_count(
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("count"))
         )
-        counts.show(show_rows, truncate=False)
+        for row in counts.toLocalIterator():
+            print(f"({row['word']},{row['count']})")
 
     return (
         socket_lines(spark, host, port)
