@@ -30,9 +30,11 @@ RULES = {
 }
 
 #: Versions of the filter; a document is kept if it fails none of the rules.
+#: Repeated lines are measured only: line deduplication removes them and keeps
+#: the rest of the document.
 POLICIES = {
     "base": ("few_words", "repeated_passages"),
-    "v1": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length"),
+    "v1": ("few_words", "repeated_passages", "symbols", "word_length"),
 }
 
 
