@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from coldbrew.session import fresh_dir
@@ -24,6 +27,32 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+#: Bytes of text that a task turns into Python objects at a time.
+HELD_BYTES = 8 << 20
+
+
+#: What an element of a list weighs against a byte of text.
+ELEMENT_BYTES = 64
+
+
+def _weights(column: pa.Array) -> np.ndarray:
+    nested = pa.types.is_list(column.type)
+    sizes = pc.fill_null(pc.list_value_length(column) if nested else pc.binary_length(column), 0)
+    return sizes.to_numpy(zero_copy_only=False).astype(np.int64) * (ELEMENT_BYTES if nested else 1)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in batches of about
+    :data:`HELD_BYTES` of the given column of texts or lists; a row that is
+    larger alone stays whole."""
+    for batch in batches:
+        sizes = _weights(batch.column(column))
+        part = np.cumsum(sizes) // HELD_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
+            yield batch.slice(start, end - start)
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """A text column of an Arrow batch, NULL as the empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]

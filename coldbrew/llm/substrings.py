@@ -14,15 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldbrew.llm.common import stage, texts
+from coldbrew.llm.common import small_batches, stage, texts
 from coldbrew.llm.parsing import Powers, parse, string_hashes
 
 #: Bytes of text whose phrases one task compares at a time.
 BUCKET_BYTES = 64 << 20
 #: Parts of a bucket in which strings are compared; each phrase has many.
 PARTS = 8
-#: Bytes of text whose phrases are packed together.
-HELD_BYTES = 8 << 20
 _BLOCK = {"trigger": np.uint64, "content": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.uint8}
 FOUND = "doc_id long, first int, last int, trigger long, repeated boolean"
 
@@ -33,27 +31,15 @@ def _phrase_blocks(documents: DataFrame, length: int, buckets: int) -> DataFrame
 
     def run(batches):
         powers = Powers()
-        for batch in batches:
-            yield from map(pack, parsed_documents(batch, powers))
-
-    def parsed_documents(batch, powers):
-        ids, parsed, size = [], [], 0
-        for number, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
-            ids.append(number)
-            parsed.append(parse(text.encode(), length, powers))
-            size += len(text)
-            if size > HELD_BYTES:
-                yield ids, parsed
-                ids, parsed, size = [], [], 0
-        yield ids, parsed
-
-    def pack(documents):
-        ids, parsed = documents
+        for batch in small_batches(batches):
+            yield pack(batch.column("doc_id"), [parse(text.encode(), length, powers) for text in texts(batch)])
+
+    def pack(ids, parsed):
         none = [np.zeros(0, np.int64)]
         columns = {
             "trigger": np.concatenate([p.trigger for p in parsed] or none).view(np.uint64),
             "content": np.concatenate([p.content for p in parsed] or none),
-            "doc_id": np.repeat(np.array(ids, np.int64), [len(p.first) for p in parsed]),
+            "doc_id": np.repeat(ids.to_numpy(), [len(p.first) for p in parsed]),
             "first": np.concatenate([p.first for p in parsed] or none),
             "size": np.concatenate([p.last - p.first for p in parsed] or none),
         }
@@ -100,7 +86,7 @@ def _suffixes(documents: DataFrame, open_phrases: DataFrame, length: int) -> Dat
     )
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for number, text, phrases in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "phrases")), strict=True):
                 raw = text.encode()
@@ -188,7 +174,7 @@ def without_repeated_strings(documents: DataFrame, length: int = 50) -> DataFram
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, removed, kept = [], [], []
             for text, runs in zip(*(batch.column(name).to_pylist() for name in ("text", "runs")), strict=True):
                 raw = text.encode()

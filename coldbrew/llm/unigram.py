@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldbrew.llm.common import texts
+from coldbrew.llm.common import small_batches, texts
 
 WORD_START = "▁"
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 
 def load_pieces(model_file: str) -> dict[str, float]:
@@ -94,7 +94,7 @@ def count_tokens(documents: DataFrame, pieces: dict[str, float]) -> DataFrame:
 
     def run(batches):
         counter = TrieCounter(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             n_words, n_tokens = [], []
             split = [[WORD_START + word for word in text.split()] for text in texts(batch)]
             counter.insert(word for words in split for word in words)
