@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
-from coldbrew.llm.common import list_array, texts
+from coldbrew.llm.common import list_array, small_batches, texts
 
 WORD_END = "</w>"
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -94,6 +96,21 @@ def _model_text(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, with the words it knows."""
+    return WordEncoder(json.loads(model))
+
+
+@lru_cache(maxsize=1)
+def _token_strings(model: str) -> pa.Array:
+    """The string of each token, by id."""
+    parsed = json.loads(model)
+    strings = {number: token for token, number in parsed["model"]["vocab"].items()}
+    strings |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
+    return pa.array([strings.get(number) for number in range(max(strings, default=-1) + 1)], pa.string())
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, token_ids)`` per row of ``documents``, over whole texts.
 
@@ -104,8 +121,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(_model_text(tokenizer_file))
 
     def run(batches):
-        encoder = WordEncoder(json.loads(model.value))
-        for batch in batches:
+        encoder = _encoder(model.value)
+        for batch in small_batches(batches):
             encoded = [np.array(encoder.encode(text), np.int32) for text in texts(batch)]
             values = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -124,14 +141,13 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(_model_text(tokenizer_file))
 
     def run(batches):
-        parsed = json.loads(model.value)
-        strings = {number: token for token, number in parsed["model"]["vocab"].items()}
-        strings |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
+        strings = _token_strings(model.value)
         for batch in batches:
             ids = batch.column("token_ids")
-            decoded = [" ".join(map(strings.__getitem__, row or ())) for row in ids.to_pylist()]
+            tokens = strings.take(pc.list_flatten(ids))
+            decoded = pc.binary_join(list_array(pc.fill_null(pc.list_value_length(ids), 0), tokens), " ")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids, pa.array(decoded, pa.string())], ["doc_id", "token_ids", "decoded"]
+                [batch.column("doc_id"), ids, decoded], ["doc_id", "token_ids", "decoded"]
             )
 
     return encoded.select("doc_id", "token_ids").mapInArrow(
