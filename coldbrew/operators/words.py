@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coldbrew.functions import tokens
 from coldbrew.functions.dates import local_floor
@@ -99,49 +97,6 @@ def approx_distinct_words_per_batch(lines: DataFrame, lg_k: int = 14) -> DataFra
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("word", T.StringType()),
-        T.StructField("est", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def _partition_summary(capacity: int):
-    """Per partition: a Misra-Gries frequency summary of at most ``capacity``
-    words, built one Arrow batch at a time.
-
-    Each batch's counts are added to the summary; whenever it holds more
-    than ``capacity`` words, the (capacity+1)-th largest count is subtracted
-    from all of them and the non-positive ones are dropped.  Every such cut
-    removes at least capacity+1 times its size, so the estimates are low by
-    at most N_part/(capacity+1), memory stays bounded by the capacity plus
-    one batch, and summaries add up across partitions.  One extra row (word
-    NULL) carries the partition's N.
-    """
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            words = batch["word"]
-            n += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = int(summary.nlargest(capacity + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {
-                "word": list(summary.index) + [None],
-                "est": [int(c) for c in summary.values] + [0],
-                "n": [0] * len(summary) + [n],
-            }
-        )
-
-    return summarize
-
-
 def approx_top_words(
     lines: DataFrame,
     support: float = 0.001,
@@ -151,19 +106,16 @@ def approx_top_words(
 
     Reports every word with a count of at least ``support * N`` and no word
     below ``(support - error) * N``; each ``est_count`` is within
-    ``error * N`` of the exact count.  Each partition builds a summary of
-    ``ceil(2 / error)`` counters (error at most half the budget), the
-    summaries are added up by word in one shuffle of at most that many rows
-    per partition, and the cut-off uses the exact N, computed as a scalar
-    subquery.
+    ``error * N`` of the exact count.  A summary that tracks ``m`` words errs
+    by at most ``3.5 * N / m``, and its size here makes that half the budget.
+    The cut-off lies in the middle, so at most ``1 / (support - error)`` words
+    pass it.
     """
-    capacity = math.ceil(2.0 / error)
-    toks = lines.select(F.explode(tokens("value")).alias("word"))
-    summaries = toks.mapInPandas(_partition_summary(capacity), _SUMMARY)
-    totals = summaries.groupBy("word").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    n_total = totals.where(F.col("word").isNull()).agg(F.sum("n")).scalar()
-    # The undercount is at most error/2 * N: report above the mid point.
-    cut = n_total.cast("double") * F.lit(support - error / 2.0)
-    return totals.where(F.col("word").isNotNull() & (F.col("est") >= cut)).select(
-        "word", F.col("est").cast("long").alias("est_count")
+    tracked = math.ceil(7.0 / error)
+    most = math.ceil(1.0 / (support - error))
+    summary = (
+        lines.select(F.explode(tokens("value")).alias("word"))
+        .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+        .select("n", F.inline("top").alias("word", "est_count"))
     )
+    return summary.where(F.col("est_count") >= F.col("n") * (support - error / 2.0)).select("word", "est_count")
