@@ -9,6 +9,8 @@ pre-aggregated, deduplicated side, so hot keys never travel row by row.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -369,3 +371,56 @@ def weather_coverage(prepared_receipts: DataFrame, prepared_weather: DataFrame)
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("hits") > 0).alias("matched_days"),
     )
+
+
+def restaurant_directory(receipts: DataFrame) -> DataFrame:
+    """One master record per restaurant from receipt records without repeats.
+
+    Restaurant codes are compared without surrounding spaces and regardless of
+    the case of A to Z.  Every name is the most frequent one, the position the
+    most frequent pair; the smallest wins a tie.  One aggregate counts the
+    values, so a busy restaurant moves a few counts and not its receipts.
+    """
+    code = F.translate(F.trim("restaurant_franchise_id"), string.ascii_lowercase, string.ascii_uppercase)
+    known = F.col("lat").isNotNull() & F.col("lng").isNotNull() & ~F.isnan("lat") & ~F.isnan("lng")
+    names = ["franchise_id", "franchise_name", "country", "city"]
+    return (
+        receipts.withColumn("restaurant_code", code)
+        .where("restaurant_code <> ''")
+        .groupBy("restaurant_code")
+        .agg(
+            *[F.mode(F.nullif(F.trim(name), F.lit("")), True).alias(name) for name in names],
+            F.mode(F.when(known, F.struct("lat", "lng")), True).alias("position"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("restaurant_franchise_id").alias("spellings"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .select("restaurant_code", *names, "position.lat", "position.lng", "records", "spellings", "first_arrived_at", "last_arrived_at")
+    )
+
+
+def reconciliation(receipts: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Rows and amounts per franchise and arrival month, from the raw receipts to
+    the ``enriched`` rows: received, dropped, added by further weather readings,
+    enriched, and enriched with each receipt record counted once.
+
+    Repeats of a record are equal, so they are enriched alike: comparing how
+    often an id was received and enriched tells all five apart.
+    """
+    month = F.trunc("arrived_at", "month").alias("arrival_month")
+    received = receipts.groupBy("id", "franchise_id", month, "total_cost").agg(F.count(F.lit(1)).alias("received"))
+    reached = enriched.groupBy("id").agg(F.count(F.lit(1)).alias("enriched"))
+    n = F.coalesce("enriched", F.lit(0))
+    rows = {
+        "received": F.col("received"),
+        "dropped": F.when(n == 0, F.col("received")).otherwise(0),
+        "extra": F.when(n > 0, n - F.col("received")).otherwise(0),
+        "enriched": n,
+        "once": F.when(n > 0, 1).otherwise(0),
+    }
+    sums = []
+    for name, count in rows.items():
+        cost = F.when(count != 0, count * F.col("total_cost"))
+        sums += [F.sum(count).cast("long").alias(f"{name}_rows"), F.coalesce(F.sum(cost), F.lit(0.0)).alias(f"{name}_cost")]
+    return received.join(reached, "id", "left").groupBy("franchise_id", "arrival_month").agg(*sums)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldbrew import schemas
 from coldbrew.operators import enrich, prepare, stats
 from coldbrew.session import fresh_dir
-from coldbrew.sources import export_csv, read_export, read_receipts, read_weather, write_parquet
+from coldbrew.sources import export_csv, read_csv_declared, read_export, read_receipts, read_weather, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -122,9 +122,23 @@ class EnrichmentRun:
     csv_path: str
 
 
-def run_batch_enrichment(
-    spark: SparkSession,
-    tables_dir: str,
+def run_batch_enrichment(spark: SparkSession, tables_dir: str, parquet_path: str, csv_path: str, **options) -> EnrichmentRun:
+    """:func:`write_enrichment` over a folder of Parquet tables."""
+    return write_enrichment(read_receipts(spark, tables_dir), read_weather(spark, tables_dir), parquet_path, csv_path, **options)
+
+
+def run_csv_enrichment(
+    spark: SparkSession, receipts_path: str, weather_path: str, parquet_path: str, csv_path: str, **options
+) -> EnrichmentRun:
+    """:func:`write_enrichment` over headered CSV files of receipts and weather."""
+    receipts = read_csv_declared(spark, receipts_path, schemas.RECEIPTS)
+    weather = read_csv_declared(spark, weather_path, schemas.WEATHER)
+    return write_enrichment(receipts, weather, parquet_path, csv_path, **options)
+
+
+def write_enrichment(
+    raw_receipts: DataFrame,
+    raw_weather: DataFrame,
     parquet_path: str,
     csv_path: str,
     year: int = schemas.DEFAULT_YEAR,
@@ -132,7 +146,7 @@ def run_batch_enrichment(
     csv_files: int = 8,
     staging_dir: str | None = None,
 ) -> EnrichmentRun:
-    """Run the whole batch job.
+    """Run the whole batch job over raw receipts and weather.
 
     1. Compute the restaurant-day statistics and stage them in
        ``staging_dir`` (default: a fresh work folder), and count the prepared
@@ -146,8 +160,9 @@ def run_batch_enrichment(
 
     Failures propagate.
     """
-    receipts = prepare.prepare_receipts(read_receipts(spark, tables_dir), year)
-    weather = prepare.prepare_weather(read_weather(spark, tables_dir), year)
+    spark = raw_receipts.sparkSession
+    receipts = prepare.prepare_receipts(raw_receipts, year)
+    weather = prepare.prepare_weather(raw_weather, year)
     staging_dir = staging_dir or fresh_dir(spark, "daily-stats")
     warm = enrich.warm_enriched(receipts, weather)
     stats.daily_order_stats(warm).write.mode("overwrite").parquet(staging_dir)

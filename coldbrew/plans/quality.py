@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coldbrew import schemas
 from coldbrew.operators import enrich, prepare, quality, stats
+from coldbrew.plans.enrichment import warm_enriched_receipts
 from coldbrew.session import fresh_dir
 from coldbrew.sources import read_receipts, read_weather, write_parquet
 
@@ -52,6 +53,17 @@ def receipts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedup_receipts(read_receipts(spark, tables_dir))
 
 
+def restaurant_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean master record per restaurant: names, position and activity."""
+    return quality.restaurant_directory(receipts_dedup(spark, tables_dir))
+
+
+def enrichment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts and amounts per franchise and arrival month that the enrichment
+    received, dropped and counted more than once."""
+    return quality.reconciliation(read_receipts(spark, tables_dir), warm_enriched_receipts(spark, tables_dir))
+
+
 def latest_receipt_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each receipt number's most recently arrived version, computed at once."""
     return quality.latest_versions(read_receipts(spark, tables_dir))

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from coldbrew.plans.enrichment_sql import PREPARED_CTES, RECEIPT_COLS, grid, weather_day, with_business_time
+from coldbrew.plans.enrichment_sql import (
+    PREPARED_CTES,
+    RECEIPT_COLS,
+    WARM_ENRICHED_RECEIPTS_SQL,
+    grid,
+    weather_day,
+    with_business_time,
+)
 
 RECEIPT_QUARANTINE_SQL = f"""WITH {PREPARED_CTES},
 cells AS (
@@ -117,3 +124,49 @@ SELECT id, restaurant_franchise_id, business_time, arrived_at,
        date_diff('microsecond', business_time, arrived_at) / 3600000000.0 AS delay_hours
 FROM ({with_business_time('receipts')})
 WHERE date_diff('microsecond', business_time, arrived_at) > 86400000000"""
+
+
+def _most_frequent(column: str) -> str:
+    return f"""(SELECT first(v ORDER BY n DESC, v) FROM (
+    SELECT trim({column}, ' ') AS v, count(*) AS n FROM records r
+    WHERE r.restaurant_code = k.restaurant_code AND trim({column}, ' ') <> '' GROUP BY v)) AS {column}"""
+
+
+RESTAURANT_DIRECTORY_SQL = f"""WITH records AS (
+  SELECT *, translate(trim(restaurant_franchise_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+    AS restaurant_code FROM ({RECEIPTS_DEDUP_SQL})
+),
+positions AS (
+  SELECT restaurant_code, first({{'lat': lat, 'lng': lng}} ORDER BY n DESC, lat, lng) AS p FROM (
+    SELECT restaurant_code, lat, lng, count(*) AS n FROM records
+    WHERE NOT isnan(lat) AND NOT isnan(lng) GROUP BY ALL) GROUP BY ALL
+),
+k AS (
+  SELECT restaurant_code, count(*) AS records, count(DISTINCT restaurant_franchise_id) AS spellings,
+    min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+  FROM records WHERE restaurant_code <> '' GROUP BY ALL
+)
+SELECT restaurant_code, {", ".join(map(_most_frequent, ["franchise_id", "franchise_name", "country", "city"]))},
+  p.lat AS lat, p.lng AS lng, records, spellings, first_arrived_at, last_arrived_at
+FROM k LEFT JOIN positions USING (restaurant_code)"""
+
+_PARTS = {
+    "received": "receipts",
+    "dropped": f"({RECEIPT_QUARANTINE_SQL})",
+    "enriched": f"({WARM_ENRICHED_RECEIPTS_SQL})",
+    "once": f"(SELECT DISTINCT ON (id) * FROM ({WARM_ENRICHED_RECEIPTS_SQL}))",
+}
+_PART_ROWS = " UNION ALL ".join(
+    f"SELECT franchise_id, CAST(date_trunc('month', arrived_at) AS DATE) AS arrival_month, '{name}' AS part, "
+    f"CAST(total_cost AS DECIMAL(30, 4)) AS cost FROM {rows}"
+    for name, rows in _PARTS.items()
+)
+_PART_SUMS = ", ".join(
+    f"count(*) FILTER (part = '{name}') AS {name}_rows, coalesce(sum(cost) FILTER (part = '{name}'), 0) AS {name}_cost"
+    for name in _PARTS
+)
+ENRICHMENT_RECONCILIATION_SQL = f"""SELECT franchise_id, arrival_month, received_rows, received_cost::DOUBLE AS received_cost,
+  dropped_rows, dropped_cost::DOUBLE AS dropped_cost, enriched_rows - received_rows + dropped_rows AS extra_rows,
+  (enriched_cost - received_cost + dropped_cost)::DOUBLE AS extra_cost, enriched_rows, enriched_cost::DOUBLE AS enriched_cost,
+  once_rows, once_cost::DOUBLE AS once_cost
+FROM (SELECT franchise_id, arrival_month, {_PART_SUMS} FROM ({_PART_ROWS}) GROUP BY ALL)"""

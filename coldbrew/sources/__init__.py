@@ -1,6 +1,7 @@
 """Readers and writers: declared-schema table reads, CSV and Parquet output."""
 
 from coldbrew.sources.tables import (
+    read_csv_declared,
     read_csv_inferred,
     read_declared,
     read_receipts,
@@ -11,6 +12,7 @@ from coldbrew.sources.tables import (
 from coldbrew.sources.writers import export_csv, read_export, write_parquet
 
 __all__ = [
+    "read_csv_declared",
     "read_csv_inferred",
     "read_declared",
     "read_receipts",

@@ -21,6 +21,8 @@ CASES = [
     (Q.lenient_date_rollovers, S.LENIENT_DATE_ROLLOVERS_SQL),
     (Q.restaurant_location_drift, S.RESTAURANT_LOCATION_DRIFT_SQL),
     (Q.late_receipts_report, S.LATE_RECEIPTS_REPORT_SQL),
+    (Q.restaurant_directory, S.RESTAURANT_DIRECTORY_SQL),
+    (Q.enrichment_reconciliation, S.ENRICHMENT_RECONCILIATION_SQL),
     (Q.weather_coverage_by_restaurant, S.WEATHER_COVERAGE_BY_RESTAURANT_SQL),
 ]
 

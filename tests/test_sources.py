@@ -9,14 +9,24 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldbrew import schemas
 from coldbrew.functions import normalize_date_text
 from coldbrew.operators import enrich
 from coldbrew.plans import enrichment
-from coldbrew.sources import export_csv, read_csv_inferred, read_declared, read_export, write_parquet
+from coldbrew.plans.enrichment import run_csv_enrichment
+from coldbrew.sources import (
+    export_csv,
+    read_csv_declared,
+    read_csv_inferred,
+    read_declared,
+    read_export,
+    write_parquet,
+)
 from coldbrew.sources.tables import SchemaMismatch
+from coldbrew.sources.writers import CSV_OPTIONS
 from tests.fixtures import write_tables
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -77,3 +87,27 @@ def test_normalize_date_text_by_column_type(spark):
         out = normalize_date_text(out, c, f"n_{c}")
     row = out.select("n_s", "n_t", "n_d", "n_i").first()
     assert tuple(row) == ("2022-03-02", "2022-05-16", None, None)
+
+
+def test_csv_columns_are_taken_by_name_and_text_is_kept(spark, tmp_path):
+    # Made-up weather and receipts with awkward text, in another column order.
+    rows = [(1, ' a, "b" \\', "line\r\nbreak", None, 1.5), (2, "2022-01-01 10:00:00", "e\u0301", "NULL", None)]
+    schema = "id long, date_time string, city string, country string, lat double"
+    df = spark.createDataFrame(rows, schema)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RECEIPTS if f.name not in df.columns]
+    full = df.select("*", *missing)
+    full.select(sorted(full.columns, reverse=True)).write.options(**CSV_OPTIONS).csv(str(tmp_path / "receipts"))
+    found = read_csv_declared(spark, str(tmp_path / "receipts"), schemas.RECEIPTS)
+    assert found.schema == schemas.RECEIPTS
+    assert sorted(map(tuple, found.select(df.columns).collect())) == rows
+    with pytest.raises(SchemaMismatch):
+        read_csv_declared(spark, str(tmp_path / "receipts"), schemas.WEATHER)
+
+
+def test_enrichment_of_empty_csv_is_empty(spark, tmp_path):
+    for name, schema in (("receipts", schemas.RECEIPTS), ("weather", schemas.WEATHER)):
+        spark.createDataFrame([], schema).write.options(**CSV_OPTIONS).csv(str(tmp_path / name))
+    paths = [str(tmp_path / name) for name in ("receipts", "weather", "parquet", "export")]
+    run = run_csv_enrichment(spark, *paths)
+    assert (run.receipts_rows, run.weather_rows) == (0, 0)
+    assert spark.read.parquet(run.parquet_path).count() == 0
