@@ -1,6 +1,6 @@
 """Incremental enrichment: merge each arrival day's receipts into the table.
 
-The table is a folder of segments, one per run, ``segments/arrival_day=<day>``,
+The table is a folder of segments, one per run, ``segments/arrival_day=<day>/run=<run>``,
 with a small key index per segment, ``index/arrival_day=<day>`` (one row per
 restaurant-day the segment holds).  A run for day D enriches the receipts
 that arrived on D, finds the restaurant-days they touch, takes the current
@@ -12,16 +12,18 @@ rows of untouched restaurant-days stay in the segments that wrote them and
 are never rewritten.  Finding the latest segment per restaurant-day reads
 only the index, never the rows.
 
-Repeating the run for D reads only segments before D and overwrites
-segment D and its index with the same rows, so it is idempotent.  A
-segment counts once its index is written, so after a failure the next run
-redoes the day whose index is missing.
+Repeating the run for D reads only segments before D, writes a new segment
+with the same rows and then points the index to it, so it is idempotent and
+a run that fails while writing changes nothing.  A segment counts once its
+index is written; after a failure there, the next run redoes the day whose
+index is missing.
 """
 
 from __future__ import annotations
 
 import datetime
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +55,13 @@ def current_table(spark: SparkSession, table_root: str, before: datetime.date |
         return None
     if before is not None:
         index = index.where(F.col(SEGMENT) < F.lit(before))
-    latest = index.groupBy("__rid", "__day").agg(F.max(SEGMENT).alias("__latest"))
+    latest = index.groupBy("__rid", "__day").agg(F.max(F.struct(SEGMENT, "__run")).alias("__latest"))
     rows = segments.join(
         latest,
         segments["restaurant_franchise_id"].eqNullSafe(latest["__rid"])
         & (segments["date"] == latest["__day"])
-        & (segments[SEGMENT] == latest["__latest"]),
+        & (segments[SEGMENT] == latest["__latest"][SEGMENT])
+        & (segments["run"] == latest["__latest"]["__run"]),
         "inner",
     )
     return rows.select(*schemas.ENRICHED_COLUMNS)
@@ -106,9 +109,12 @@ def merge_arrival_day(
         merged = kept.unionByName(new_rows)
     segment = stats.enrich_with_stats(merged, fresh_dir(spark, "incremental-stats"))
     name = f"{SEGMENT}={last_day.isoformat()}"
-    segment.write.mode("overwrite").parquet(f"{table_root}/segments/{name}")
-    written = spark.read.parquet(f"{table_root}/segments/{name}")
-    keys = written.select(F.col("restaurant_franchise_id").alias("__rid"), F.col("date").alias("__day"))
+    run = f"r-{uuid.uuid4().hex}"
+    segment.write.parquet(f"{table_root}/segments/{name}/run={run}")
+    written = spark.read.parquet(f"{table_root}/segments/{name}/run={run}")
+    keys = written.select(
+        F.col("restaurant_franchise_id").alias("__rid"), F.col("date").alias("__day"), F.lit(run).alias("__run")
+    )
     keys.distinct().write.mode("overwrite").parquet(f"{table_root}/index/{name}")
 
 

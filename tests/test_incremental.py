@@ -6,6 +6,9 @@ import datetime
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from coldbrew.plans import enrichment
 from coldbrew.plans import incremental as inc
 from tests.fixtures import RECEIPTS, write_tables
@@ -52,3 +55,21 @@ def test_backfill_then_daily_runs(spark):
     tables = write_tables(os.path.join(scratch, "tables"))
     result = inc.run_incremental(spark, tables, os.path.join(scratch, "table"), DAYS, initial_through=DAYS[1])
     assert_same_rows(rows_of_spark(result), rows_of_spark(enrichment.enriched_receipts(spark, tables)))
+
+
+def test_a_repeated_run_that_fails_while_writing_loses_no_row(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="incremental-")
+    tables = write_tables(os.path.join(scratch, "tables"))
+    root = os.path.join(scratch, "table")
+    before = rows_of_spark(inc.run_incremental(spark, tables, root, DAYS))
+    with_stats = inc.stats.enrich_with_stats
+
+    def stopped(rows, staging_dir):
+        return with_stats(rows, staging_dir).withColumn("city", F.raise_error(F.lit("stopped")).cast("string"))
+
+    # A day whose segment holds rows, so that writing it again reaches the error.
+    day = next(d for d in DAYS if spark.read.parquet(f"{root}/segments/arrival_day={d}").count())
+    monkeypatch.setattr(inc.stats, "enrich_with_stats", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        inc.merge_arrival_day(spark, tables, root, day)
+    assert_same_rows(rows_of_spark(inc.current_table(spark, root)), before)
