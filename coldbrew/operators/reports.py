@@ -300,27 +300,66 @@ def demand_regression(warm: DataFrame) -> DataFrame:
     )
 
 
-def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 28) -> DataFrame:
-    """Next-week daily orders per restaurant from its history and the weather.
-
-    Per restaurant, daily orders (non-NULL receipt numbers) are fitted by
-    least squares against the day's temperature over its whole history, and
-    scaled by a weekday factor (the weekday's mean over the overall mean).
-    The expected temperature of each forecast day is the mean of the
-    restaurant's last ``recent_days`` observed days.  Forecast days are the
-    ``horizon_days`` days after the restaurant's last observed day.
-
-    One aggregate makes restaurant-days; a window over each restaurant's
-    days (bounded by the calendar, never by receipts) marks its last day;
-    one more aggregate per restaurant computes the fit, the recent
-    temperature and the seven weekday means; the horizon is generated per
-    restaurant with ``sequence``.
+def daily_orders(receipts: DataFrame, weather: DataFrame) -> DataFrame:
+    """``restaurant_franchise_id, date, y, x``: orders and temperature of every
+    day from a restaurant's first to its last receipt.
+
+    ``receipts`` have their ``date`` and, like ``weather``, positions on the
+    weather grid.  Orders are non-NULL receipt numbers; days without receipts
+    have none, and the temperature of the place where the restaurant has most
+    receipts.  ``x`` is NULL on days without a reading.
     """
-    days = (
-        warm.where(F.col("restaurant_franchise_id").isNotNull() & ~F.isnan("avg_tmpr_c"))
+    places = (
+        receipts.where(F.col("restaurant_franchise_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy(*schemas.DAY_KEYS, "lat", "lng")
+        .agg(F.count("receipt_id").alias("orders"), F.count(F.lit(1)).alias("weight"))
+    )
+    usual = F.struct("n", "lat", "lng")
+    home = (
+        places.groupBy("restaurant_franchise_id", "lat", "lng")
+        .agg(F.sum("weight").alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+        .groupBy("restaurant_franchise_id")
+        .agg(
+            F.max_by("lat", usual).alias("lat"),
+            F.max_by("lng", usual).alias("lng"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+    calendar = home.select(
+        "restaurant_franchise_id", F.explode(F.sequence("first", "last")).alias("date"), "lat", "lng"
+    )
+    idle = calendar.join(places.select(*schemas.DAY_KEYS), schemas.DAY_KEYS, "left_anti").select(
+        *schemas.DAY_KEYS, "lat", "lng", F.lit(0).cast("long").alias("orders"), F.lit(1).cast("long").alias("weight")
+    )
+    readings = (
+        weather.where(F.col("avg_tmpr_c").isNotNull() & ~F.isnan("avg_tmpr_c"))
+        .groupBy(*schemas.CELL_DAY_KEYS)
+        .agg(F.avg("avg_tmpr_c").alias("tmpr"))
+    )
+    known = F.when(F.col("tmpr").isNotNull(), F.col("weight"))
+    return (
+        places.unionByName(idle)
+        .join(readings, schemas.CELL_DAY_KEYS, "left")
         .groupBy(*schemas.DAY_KEYS)
-        .agg(F.count("receipt_id").cast("double").alias("y"), F.avg("avg_tmpr_c").alias("x"))
+        .agg(F.sum("orders").cast("double").alias("y"), (F.sum(F.col("tmpr") * known) / F.sum(known)).alias("x"))
     )
+
+
+def orders_forecast(days: DataFrame, horizon_days: int = 7, recent_days: int = 28) -> DataFrame:
+    """Next-week daily orders per restaurant from its :func:`daily_orders`.
+
+    Per restaurant, the mean of its daily orders is moved by the temperature
+    (least squares over the days with a reading) and scaled by a weekday factor
+    (the weekday's mean over the overall mean).  The expected temperature is the
+    mean of the last ``recent_days`` days; without readings the temperature
+    moves nothing.  Forecast days are the ``horizon_days`` days after the
+    restaurant's last day.
+
+    A window over each restaurant's days (bounded by the calendar, never by
+    receipts) marks its last day; one aggregate per restaurant computes the fit,
+    the recent temperature and the seven weekday means.
+    """
     per_restaurant = Window.partitionBy("restaurant_franchise_id")
     days = days.withColumn("last_date", F.max("date").over(per_restaurant)).withColumn(
         "dow", F.dayofweek("date")
@@ -330,15 +369,13 @@ def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 2
         F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("history_days"),
         F.avg("y").alias("mean_y"),
+        F.avg("x").alias("mean_x"),
         F.var_pop("x").alias("vx"),
         F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
         F.avg(F.when(recent, F.col("x"))).alias("expected_tmpr_c"),
         F.array(*[F.avg(F.when(F.col("dow") == d, F.col("y"))) for d in range(1, 8)]).alias("dow_means"),
     )
-    fitted = (F.col("history_days") >= 2) & (F.col("vx") > 0)
-    slope = F.when(fitted, F.col("slope")).otherwise(F.lit(0.0))
-    intercept = F.when(fitted, F.col("intercept")).otherwise(F.col("mean_y"))
+    moved = F.when(F.col("vx") > 0, F.col("slope") * (F.col("expected_tmpr_c") - F.col("mean_x")))
     horizon = fit.select(
         "*",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias(
@@ -349,7 +386,7 @@ def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 2
     factor = F.when(
         F.col("mean_y") > 0, F.coalesce(dow_mean, F.col("mean_y")) / F.col("mean_y")
     ).otherwise(F.lit(1.0))
-    expected = F.greatest(F.lit(0.0), (intercept + slope * F.col("expected_tmpr_c")) * factor)
+    expected = F.greatest(F.lit(0.0), (F.col("mean_y") + F.coalesce(moved, F.lit(0.0))) * factor)
     return horizon.select(
         "restaurant_franchise_id",
         "forecast_date",
@@ -359,31 +396,21 @@ def orders_forecast(warm: DataFrame, horizon_days: int = 7, recent_days: int = 2
     )
 
 
-def forecast_backtest(warm: DataFrame, holdout_days: int = 7, recent_days: int = 28) -> DataFrame:
+def forecast_backtest(days: DataFrame, holdout_days: int = 7, recent_days: int = 28) -> DataFrame:
     """Held-out accuracy of :func:`orders_forecast`, per restaurant.
 
-    Each restaurant's last ``holdout_days`` calendar days (counted back from
-    its last observed day) are held out; the forecast is fitted on the days
-    before and compared with the observed daily orders of the held-out days
-    that have observations.  ``mae`` is the forecast's mean absolute error,
-    ``baseline_mae`` that of always predicting the training days' mean.
+    The last ``holdout_days`` of each restaurant's :func:`daily_orders` are held
+    out; the forecast is fitted on the days before and compared with them.
+    ``mae`` is the forecast's mean absolute error, ``baseline_mae`` that of
+    always predicting the training days' mean.
     """
-    keyed = warm.where(F.col("restaurant_franchise_id").isNotNull() & ~F.isnan("avg_tmpr_c"))
-    last = keyed.groupBy("restaurant_franchise_id").agg(F.date_sub(F.max("date"), holdout_days).alias("__cut"))
-    keyed = keyed.join(last, "restaurant_franchise_id")
-    train = keyed.where(F.col("date") <= F.col("__cut")).drop("__cut")
-    held = (
-        keyed.where(F.col("date") > F.col("__cut"))
-        .groupBy(*schemas.DAY_KEYS)
-        .agg(F.count("receipt_id").cast("double").alias("actual"))
-        .withColumnRenamed("date", "forecast_date")
-    )
-    baseline = (
-        train.groupBy(*schemas.DAY_KEYS)
-        .agg(F.count("receipt_id").cast("double").alias("y"))
-        .groupBy("restaurant_franchise_id")
-        .agg(F.avg("y").alias("baseline"))
+    last = F.max("date").over(Window.partitionBy("restaurant_franchise_id"))
+    days = days.withColumn("held", F.col("date") > F.date_sub(last, holdout_days))
+    train = days.where(~F.col("held")).drop("held")
+    held = days.where("held").select(
+        "restaurant_franchise_id", F.col("date").alias("forecast_date"), F.col("y").alias("actual")
     )
+    baseline = train.groupBy("restaurant_franchise_id").agg(F.avg("y").alias("baseline"))
     forecast = orders_forecast(train, holdout_days, recent_days)
     compared = held.join(forecast, ["restaurant_franchise_id", "forecast_date"]).join(
         baseline, "restaurant_franchise_id"

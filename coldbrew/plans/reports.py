@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldbrew import schemas
-from coldbrew.operators import prepare, reports
+from coldbrew.functions import round_to_grid, weather_date, with_lenient_time
+from coldbrew.operators import prepare, quality, reports
 from coldbrew.plans.enrichment import warm_enriched_receipts
 from coldbrew.sources import read_receipts, read_weather
 
@@ -92,12 +93,21 @@ def temperature_demand_regression(spark: SparkSession, tables_dir: str) -> DataF
     return reports.demand_regression(warm_enriched_receipts(spark, tables_dir))
 
 
+def _daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of each restaurant and day, from all distinct receipts of all years."""
+    receipts = with_lenient_time(quality.dedup_receipts(read_receipts(spark, tables_dir)), "date_time", date="date")
+    weather = read_weather(spark, tables_dir).withColumn("date", weather_date("wthr_date"))
+    return reports.daily_orders(
+        *(table.withColumn("lat", round_to_grid("lat")).withColumn("lng", round_to_grid("lng")) for table in (receipts, weather))
+    )
+
+
 def daily_orders_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-week daily orders per restaurant from its history and the weather."""
-    return reports.orders_forecast(warm_enriched_receipts(spark, tables_dir))
+    return reports.orders_forecast(_daily_orders(spark, tables_dir))
 
 
 def daily_orders_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the next-week forecast per restaurant, against a
     constant-mean baseline."""
-    return reports.forecast_backtest(warm_enriched_receipts(spark, tables_dir))
+    return reports.forecast_backtest(_daily_orders(spark, tables_dir))
