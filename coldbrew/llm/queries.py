@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from coldbrew.llm.bpe import decode_documents, encode_documents
 from coldbrew.llm.common import read_documents
 from coldbrew.llm.decontamination import benchmark_leaks
+from coldbrew.llm.filter_audit import audit_filters
 from coldbrew.llm.lines import repeated_lines
 from coldbrew.llm.near_copies import near_copies
 from coldbrew.llm.passages import shared_passages
 from coldbrew.llm.personal_data import KINDS, personal_data
 from coldbrew.llm.quality import passes, quality_ledger
+from coldbrew.llm.resampling import resample
 from coldbrew.llm.substrings import without_repeated_strings
 from coldbrew.llm.unigram import count_tokens, load_pieces
+from coldbrew.llm.vector_search import best_matches
 
 
 def tokenizer_file(name: str) -> str:
@@ -126,3 +129,20 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per source, order of the filters and step: what the filter of
+    that step removes there."""
+    return audit_filters(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return best_matches(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the drawn ones."""
+    found = resample(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
