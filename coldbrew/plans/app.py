@@ -66,7 +66,7 @@ def run_receipt_app(
     consumed; otherwise it keeps running (call ``awaitTermination``).
     """
     layout = AppLayout(root)
-    run = run_batch_enrichment(spark, tables_dir, layout.parquet, layout.export, year)
+    run = run_batch_enrichment(spark, tables_dir, layout.parquet, layout.export, year=year)
     log.info("batch done: %d receipts, %d weather rows prepared", run.receipts_rows, run.weather_rows)
     query = start_promotion(
         spark, layout.export, layout.output, layout.checkpoint, available_now=until_drained

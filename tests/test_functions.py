@@ -146,7 +146,7 @@ def test_tokens_follow_the_space_split_rule(spark):
         ("", [""]),
         ("a\tb", ["a\tb"]),
         ("x\r", ["x\r"]),
-        ("ABC XYZ ABC DEF", ["ABC", "XYZ", "ABC", "DEF"]),
+        ("Tea tea Milk", ["Tea", "tea", "Milk"]),
     ]
     df = spark.createDataFrame(cases, "v string, e array<string>")
     for row in df.select("e", tokens("v").alias("t")).collect():
