@@ -5,6 +5,7 @@ from coldbrew.functions.dates import (
     format_timestamp,
     lenient_date,
     lenient_timestamp,
+    lenient_timestamp_as,
     normalize_date_text,
     strict_receipt_time,
     weather_date,
@@ -25,6 +26,7 @@ __all__ = [
     "format_timestamp",
     "lenient_date",
     "lenient_timestamp",
+    "lenient_timestamp_as",
     "with_lenient_time",
     "normalize_date_text",
     "strict_receipt_time",

@@ -13,6 +13,7 @@ arithmetic that rolls overflowing fields over.  No Python runs per row.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -109,7 +110,10 @@ def _rolled_over_time(text: Column) -> Column:
     numbers = F.when(
         core != "", F.transform(F.split(core, "[^0-9]+", -1), lambda x: x.try_cast("bigint"))
     )
-    instant = _let(numbers, _from_fields)
+    return _within_years(_let(numbers, _from_fields))
+
+
+def _within_years(instant: Column) -> Column:
     low = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     high = F.make_timestamp_ntz(
         F.lit(9999), F.lit(12), F.lit(31), F.lit(23), F.lit(59), F.lit(59.999999).cast("decimal(8,6)")
@@ -136,6 +140,38 @@ def lenient_timestamp(text: Column | str) -> Column:
     return F.coalesce(_strict_prefix_time(text), _rolled_over_time(text))
 
 
+#: Letters of a date format: their place among the six numbers of an instant,
+#: and the number that stands for a field which the format lacks.
+FORMAT_LETTERS = {"y": 1970, "M": 1, "d": 1, "H": 0, "m": 0, "s": 0}
+
+
+def lenient_timestamp_as(text: Column | str, pattern: str) -> Column:
+    """Text read leniently under any format of years to seconds, such as
+    ``dd/MM/yyyy`` or ``yyyy-MM-dd'T'HH:mm``; NULL when it does not match.
+
+    As in :func:`lenient_timestamp`, numbers may have any digit count, roll
+    over, and follow spaces or tabs; text after the last field is ignored.  A
+    number that directly follows another has the width that the format gives.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    parts = re.findall(r"'((?:[^']|'')*)'|(([A-Za-z])\3*)|([^A-Za-z'])", pattern)
+    regex, groups = "^", {}
+    for number, (quoted, field, letter, literal) in enumerate(parts):
+        if not field:
+            regex += re.escape(quoted.replace("''", "'") or literal or "'")
+            continue
+        if letter not in FORMAT_LETTERS or letter in groups or field == "yy":
+            raise ValueError(f"unsupported field {field} in date format {pattern}")
+        groups[letter] = len(groups) + 1
+        joined = number + 1 < len(parts) and parts[number + 1][1]
+        regex += r"[ \t]*(\d" + (f"{{{len(field)}}})" if joined else "+)")
+    numbers = [
+        F.regexp_extract(text, regex, groups[letter]).try_cast("bigint") if letter in groups else F.lit(missing).cast("bigint")
+        for letter, missing in FORMAT_LETTERS.items()
+    ]
+    return _within_years(_let(F.when(text.rlike(regex), F.array(*numbers)), _from_fields))
+
+
 def lenient_date(text: Column | str) -> Column:
     """Calendar day of :func:`lenient_timestamp`; NULL when unreadable."""
     return F.to_date(lenient_timestamp(text))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldbrew import schemas
@@ -373,6 +373,11 @@ def weather_coverage(prepared_receipts: DataFrame, prepared_weather: DataFrame)
     )
 
 
+def restaurant_code() -> Column:
+    """The restaurant's code in one spelling: without surrounding spaces, A to Z in capitals."""
+    return F.translate(F.trim("restaurant_franchise_id"), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def restaurant_directory(receipts: DataFrame) -> DataFrame:
     """One master record per restaurant from receipt records without repeats.
 
@@ -381,11 +386,10 @@ def restaurant_directory(receipts: DataFrame) -> DataFrame:
     most frequent pair; the smallest wins a tie.  One aggregate counts the
     values, so a busy restaurant moves a few counts and not its receipts.
     """
-    code = F.translate(F.trim("restaurant_franchise_id"), string.ascii_lowercase, string.ascii_uppercase)
     known = F.col("lat").isNotNull() & F.col("lng").isNotNull() & ~F.isnan("lat") & ~F.isnan("lng")
     names = ["franchise_id", "franchise_name", "country", "city"]
     return (
-        receipts.withColumn("restaurant_code", code)
+        receipts.withColumn("restaurant_code", restaurant_code())
         .where("restaurant_code <> ''")
         .groupBy("restaurant_code")
         .agg(

@@ -16,6 +16,7 @@ from coldbrew.session import fresh_dir
 from coldbrew.sources import read_weather, table_path
 from coldbrew.streaming import receipts as rs
 from coldbrew.streaming import words as ws
+from coldbrew.streaming.notices import read_notices, start_notices
 from coldbrew.streaming.sinks import drain, read_table_stream
 
 
@@ -100,3 +101,11 @@ def stream_hourly_receipts_watermarked(spark: SparkSession, tables_dir: str) ->
     root = fresh_dir(spark, "hourly-receipts")
     drain(rs.start_hourly_counts(_receipts(spark, tables_dir), f"{root}/out", f"{root}/ck", available_now=True))
     return spark.read.schema(rs.HOURLY).parquet(f"{root}/out")
+
+
+def stream_promo_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One promotion notice per restaurant and day above 25 °C, sent with the
+    day's first receipt."""
+    root = fresh_dir(spark, "promo-notices")
+    drain(start_notices(_receipts(spark, tables_dir), lambda: read_weather(spark, tables_dir), root, available_now=True))
+    return read_notices(spark, root)
