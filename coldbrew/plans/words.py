@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldbrew.operators import words
-from coldbrew.sources import read_text_lines
+from coldbrew.operators import word_summaries, words
+from coldbrew.session import fresh_dir
+from coldbrew.sources import read_text_lines, write_parquet
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +47,10 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per one-second batch, computed in one batch job."""
     return words.batch_word_counts(read_text_lines(spark, tables_dir))
+
+
+def word_range_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every minute and hour, answered from stored summaries of each second."""
+    path = f"{fresh_dir(spark, 'word-summaries')}/seconds"
+    write_parquet(word_summaries.summarize_seconds(read_text_lines(spark, tables_dir)), path)
+    return word_summaries.minutes_and_hours(spark.read.parquet(path))
