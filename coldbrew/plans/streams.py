@@ -109,3 +109,11 @@ def stream_promo_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "promo-notices")
     drain(start_notices(_receipts(spark, tables_dir), lambda: read_weather(spark, tables_dir), root, available_now=True))
     return read_notices(spark, root)
+
+
+def stream_late_weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment with receipts and weather both read as streams."""
+    root = fresh_dir(spark, "late-weather")
+    weather = read_table_stream(spark, table_path(tables_dir, "weather"), schemas.WEATHER)
+    drain(rs.start_late_weather_enrichment(_receipts(spark, tables_dir), weather, f"{root}/out", f"{root}/ck", available_now=True))
+    return rs.read_enrichment(spark, f"{root}/out")

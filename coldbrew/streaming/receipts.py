@@ -4,6 +4,8 @@ quarantine and watermarked hourly counts.
 Receipts arrive as an append-only stream; weather is a static table joined to
 every micro-batch (a stream-static join).  The prepared weather is cached
 once when a query starts, so micro-batches do not re-read and re-parse it.
+Where weather arrives during the run, :func:`start_late_weather_enrichment`
+reads it as a second stream.
 Every query is checkpointed, so a restart resumes where it stopped without
 loss or repeats.
 """
@@ -36,6 +38,17 @@ def warm_stream(receipts: DataFrame, prepared_weather: DataFrame, year: int = sc
     return enrich.warm_enriched(prepare.prepare_receipts(receipts, year), prepared_weather)
 
 
+def _write_enriched(warm: DataFrame, output_dir: str, batch_id: int) -> None:
+    """A micro-batch's enriched rows, and what they add to their days' counts."""
+    warm = warm.persist()
+    try:
+        warm.write.mode("overwrite").parquet(batch_folder(f"{output_dir}/rows", batch_id))
+        deltas = stats.daily_order_stats(warm).drop("most_popular_order_type")
+        deltas.write.mode("overwrite").parquet(batch_folder(f"{output_dir}/deltas", batch_id))
+    finally:
+        warm.unpersist()
+
+
 def start_enrichment(
     receipts: DataFrame,
     prepared_weather: DataFrame,
@@ -51,22 +64,39 @@ def start_enrichment(
     Counts add up across batches, so a late receipt simply adds to its
     day's counts; :func:`read_enrichment` sums them and derives the label.
     """
-    rows_dir, deltas_dir = f"{output_dir}/rows", f"{output_dir}/deltas"
     prepared_weather = prepared_weather.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        warm = warm_stream(batch, prepared_weather).persist()
-        try:
-            warm.write.mode("overwrite").parquet(batch_folder(rows_dir, batch_id))
-            deltas = stats.daily_order_stats(warm).drop("most_popular_order_type")
-            deltas.write.mode("overwrite").parquet(batch_folder(deltas_dir, batch_id))
-        finally:
-            warm.unpersist()
+        _write_enriched(warm_stream(batch, prepared_weather), output_dir, batch_id)
 
     writer = receipts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_late_weather_enrichment(
+    receipts: DataFrame,
+    weather: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    year: int = schemas.DEFAULT_YEAR,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Enrich a stream of receipts from a stream of weather readings, whichever
+    of the two arrives first.
+
+    Both sides stay in the checkpointed state of the join, so every pair comes
+    out once, in the micro-batch of its later half.  A reading can come however
+    late, which is why nothing expires: keep the state in RocksDB, and restart
+    with a new year when the old one is settled.  Each pair also adds to its
+    day's counts, and :func:`read_enrichment` shows the current counts on every
+    row, those written earlier included.
+    """
+    warm = enrich.warm_enriched(prepare.prepare_receipts(receipts, year), prepare.prepare_weather(weather, year))
+    writer = warm.writeStream.foreachBatch(lambda batch, batch_id: _write_enriched(batch, output_dir, batch_id))
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
+
+
 def current_stats(deltas: DataFrame) -> DataFrame:
     """Restaurant-day statistics from additive per-batch class counts."""
     summed = deltas.groupBy(*schemas.DAY_KEYS).agg(
