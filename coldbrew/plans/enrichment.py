@@ -10,6 +10,7 @@ write Parquet and export the 22-column CSV that the promotion stream reads.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from coldbrew import schemas
 from coldbrew.operators import enrich, prepare, stats
 from coldbrew.session import fresh_dir
-from coldbrew.sources import export_csv, read_csv_declared, read_export, read_receipts, read_weather, write_parquet
+from coldbrew.sources import (
+    export_csv,
+    read_csv_declared,
+    read_export,
+    read_receipts,
+    read_weather,
+    write_bucketed,
+    write_parquet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -201,3 +210,22 @@ def enriched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'enriched-csv')}/export"
     export_csv(enrich.to_stream_contract(enriched_receipts(spark, tables_dir)), path, 8)
     return read_export(spark, path, schemas.STREAM_CONTRACT)
+
+
+def enrich_bucketed(warm: DataFrame, path: str, buckets: int) -> DataFrame:
+    """The 25-column enrichment of ``warm`` rows by way of a table at ``path``
+    laid out by restaurant and day.
+
+    The rows are shuffled once, when the table is written.  The statistics and
+    their join to the rows then read matching buckets, and so do later joins to
+    other tables of this layout.
+    """
+    table = write_bucketed(warm, f"warm_receipts_{uuid.uuid4().hex}", path, schemas.DAY_KEYS, buckets)
+    return stats.attach_daily_stats(table, stats.daily_order_stats(table))
+
+
+def bucketed_enrichment(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """The enrichment from a table laid out by restaurant and day, by default
+    in as many buckets as the session has shuffle partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return enrich_bucketed(warm_enriched_receipts(spark, tables_dir), fresh_dir(spark, "warm-receipts"), buckets)

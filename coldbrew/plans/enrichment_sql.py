@@ -175,3 +175,13 @@ FROM ({STREAM_CONTRACT_PROJECTION_SQL})"""
 
 CLEAN_BATCH_ENRICHMENT_SQL = f"""WITH {enrichment_ctes("(SELECT DISTINCT * FROM receipts)", clean_weather=True)}
 SELECT * FROM enriched"""
+
+_STATISTICS = '"Erroneous", {0}."Tiny", {0}."Small", {0}."Medium", {0}."Large", {0}.most_popular_order_type'
+_BEFORE = enrichment_ctes(
+    "(SELECT DISTINCT * FROM receipts WHERE arrived_at < TIMESTAMP '2022-12-01 00:00:00')", clean_weather=True
+)
+ENRICHED_CHANGES_EXPORT_SQL = f"""
+SELECT CASE WHEN b.id IS NULL THEN 'added' ELSE 'changed' END AS change, n.*
+FROM ({CLEAN_BATCH_ENRICHMENT_SQL}) n LEFT JOIN (WITH {_BEFORE} SELECT * FROM enriched) b ON n.id = b.id
+WHERE b.id IS NULL
+  OR (n.{_STATISTICS.format("n")}) IS DISTINCT FROM (b.{_STATISTICS.format("b")})"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldbrew import schemas
-from coldbrew.operators import enrich, prepare, quality, stats
+from coldbrew.operators import books, enrich, prepare, quality, stats
 from coldbrew.plans.enrichment import warm_enriched_receipts
 from coldbrew.session import fresh_dir
 from coldbrew.sources import read_receipts, read_weather, write_parquet
@@ -64,6 +64,12 @@ def enrichment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.reconciliation(read_receipts(spark, tables_dir), warm_enriched_receipts(spark, tables_dir))
 
 
+def franchise_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each franchise's monthly books: receipts and net amounts that entered and
+    left them in each book month."""
+    return books.month_close(read_receipts(spark, tables_dir))
+
+
 def latest_receipt_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each receipt number's most recently arrived version, computed at once."""
     return quality.latest_versions(read_receipts(spark, tables_dir))
@@ -102,19 +108,23 @@ def weather_coverage_by_restaurant(spark: SparkSession, tables_dir: str, year: i
     )
 
 
-def clean_enriched_receipts(spark: SparkSession, tables_dir: str, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
+def clean_enrichment(receipts: DataFrame, weather: DataFrame, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
     """The enrichment over cleaned inputs: each record once, one mean
     temperature per cell-day (lazy plan)."""
-    receipts = prepare.prepare_receipts(quality.dedup_receipts(read_receipts(spark, tables_dir)), year)
-    means = quality.cell_day_mean(prepare.prepare_weather(read_weather(spark, tables_dir), year))
-    weather = means.select(
+    prepared = prepare.prepare_receipts(quality.dedup_receipts(receipts), year)
+    means = quality.cell_day_mean(prepare.prepare_weather(weather, year)).select(
         (F.year("date") * 10000 + F.month("date") * 100 + F.dayofmonth("date")).cast("int").alias("wthr_date"),
         "lat",
         "lng",
         "avg_tmpr_c",
         "date",
     )
-    return stats.enrich_with_stats(enrich.warm_enriched(receipts, weather), fresh_dir(spark, "clean-stats"))
+    return stats.enrich_with_stats(enrich.warm_enriched(prepared, means), fresh_dir(receipts.sparkSession, "clean-stats"))
+
+
+def clean_enriched_receipts(spark: SparkSession, tables_dir: str, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
+    """:func:`clean_enrichment` over a folder of Parquet tables."""
+    return clean_enrichment(read_receipts(spark, tables_dir), read_weather(spark, tables_dir), year)
 
 
 def clean_batch_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

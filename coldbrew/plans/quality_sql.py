@@ -170,3 +170,25 @@ ENRICHMENT_RECONCILIATION_SQL = f"""SELECT franchise_id, arrival_month, received
   (enriched_cost - received_cost + dropped_cost)::DOUBLE AS extra_cost, enriched_rows, enriched_cost::DOUBLE AS enriched_cost,
   once_rows, once_cost::DOUBLE AS once_cost
 FROM (SELECT franchise_id, arrival_month, {_PART_SUMS} FROM ({_PART_ROWS}) GROUP BY ALL)"""
+
+FRANCHISE_MONTH_CLOSE_SQL = f"""WITH versions AS (
+  SELECT DISTINCT receipt_id, CASE WHEN receipt_id IS NULL THEN id END AS single, id, arrived_at, franchise_id,
+    CAST(date_trunc('month', business_time) AS DATE) AS business_month,
+    CAST(date_trunc('month', arrived_at) AS DATE) AS book_month, total_cost - total_cost * discount AS net
+  FROM ({with_business_time('receipts')})
+),
+month_ends AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY receipt_id, single, book_month ORDER BY arrived_at DESC, id DESC) = 1
+),
+standing AS (
+  SELECT *, lead(book_month) OVER (PARTITION BY receipt_id, single ORDER BY book_month) AS left_month FROM month_ends
+),
+moves AS (
+  SELECT franchise_id, business_month, book_month, net, true AS entered FROM standing
+  UNION ALL SELECT franchise_id, business_month, left_month, net, false FROM standing WHERE left_month IS NOT NULL
+)
+SELECT franchise_id, business_month, book_month,
+  count(*) FILTER (entered) AS entered_receipts, coalesce(sum(net) FILTER (entered), 0) AS entered_net,
+  count(*) FILTER (NOT entered) AS left_receipts, coalesce(sum(net) FILTER (NOT entered), 0) AS left_net
+FROM moves GROUP BY ALL"""

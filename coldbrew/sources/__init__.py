@@ -9,7 +9,7 @@ from coldbrew.sources.tables import (
     read_weather,
     table_path,
 )
-from coldbrew.sources.writers import export_csv, read_export, write_parquet
+from coldbrew.sources.writers import export_csv, read_export, write_bucketed, write_parquet
 
 __all__ = [
     "read_csv_declared",
@@ -21,5 +21,6 @@ __all__ = [
     "table_path",
     "export_csv",
     "read_export",
+    "write_bucketed",
     "write_parquet",
 ]

@@ -33,6 +33,23 @@ def write_parquet(df: DataFrame, path: str, num_files: int | None = None) -> Non
     df.write.mode("overwrite").parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` as the new catalog table ``table``, with equal
+    keys in one of ``buckets`` files, and return the table.
+
+    Spark groups by these keys, and joins two tables with the same layout,
+    without shuffling.  Choose ``buckets`` for files of a few hundred MB.
+    """
+    (
+        df.repartition(buckets, *keys)
+        .write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
 def export_csv(df: DataFrame, path: str, max_files: int = 8) -> None:
     """Write ``df`` as headered CSV in at most ``max_files`` files, replacing ``path``.
 

@@ -44,3 +44,12 @@ def test_sort_merge_joins_give_the_same_quarantine(spark):
     with no_broadcast(spark):
         actual = rows_of_spark(quality.quarantined_receipts(spark, tables))
     assert_same_rows(actual, rows_of_sql(duck(tables), quality_sql.RECEIPT_QUARANTINE_SQL))
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    tables = data_dir("odd")
+    with no_broadcast(spark):
+        df = enrichment.bucketed_enrichment(spark, tables, buckets=5)
+        assert "SortMergeJoin" in plan_text(df) and "Exchange" not in plan_text(df)
+        actual = rows_of_spark(df)
+    assert_same_rows(actual, rows_of_sql(duck(tables), enrichment_sql.BATCH_ENRICHMENT_SQL))
