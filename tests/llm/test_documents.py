@@ -76,7 +76,7 @@ def test_leaks_and_passages(spark):
     found = {(r.doc_id, r.item_id): round(r.similarity, 3) for r in benchmark_leaks(documents(spark), benchmark).collect()}
     assert found[11, 1] == 1.0 and 0.8 <= found[12, 1] < 1 and len(found) == 2
     passages = shared_passages(documents(spark)).collect()
-    assert [(r.doc_id, r.start_word, r.end_word, r.source_id, r.source_start) for r in passages] == [(12, 7, 73, 11, 4)]  # from after the changed word
+    assert [(r.doc_id, r.start_word, r.end_word, r.source_id, r.source_start) for r in passages] == [(12, 3, 73, 11, 0)]  # with the changed word
 
 
 def test_quality_ledger(spark):
