@@ -51,7 +51,7 @@ def stream_receipt_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fresh_dir(spark, "receipt-enrichment")
     drain(
         rs.start_enrichment(
-            _receipts(spark, tables_dir), _weather(spark, tables_dir), f"{root}/out", f"{root}/ck",
+            _receipts(spark, tables_dir), lambda: _weather(spark, tables_dir), f"{root}/out", f"{root}/ck",
             available_now=True,
         )
     )
@@ -89,7 +89,7 @@ def stream_receipt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fresh_dir(spark, "receipt-quarantine")
     drain(
         rs.start_quarantine(
-            _receipts(spark, tables_dir), _weather(spark, tables_dir), f"{root}/out", f"{root}/ck",
+            _receipts(spark, tables_dir), lambda: _weather(spark, tables_dir), f"{root}/out", f"{root}/ck",
             available_now=True,
         )
     )

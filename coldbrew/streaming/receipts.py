@@ -1,17 +1,19 @@
 """Receipt streams: enrichment, running statistics, deduplication, lateness,
 quarantine and watermarked hourly counts.
 
-Receipts arrive as an append-only stream; weather is a static table joined to
-every micro-batch (a stream-static join).  The prepared weather is cached
-once when a query starts, so micro-batches do not re-read and re-parse it.
-Where weather arrives during the run, :func:`start_late_weather_enrichment`
-reads it as a second stream.
+Receipts arrive as an append-only stream and are joined to the weather table.
+Enrichment and quarantine read that table afresh in every micro-batch, so that
+receipts meet the readings written up to then; the running statistics keep the
+table as it was at their start.  Where receipts have to wait for their weather,
+:func:`start_late_weather_enrichment` reads it as a second stream.
 Every query is checkpointed, so a restart resumes where it stopped without
 loss or repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,7 @@ def _write_enriched(warm: DataFrame, output_dir: str, batch_id: int) -> None:
 
 def start_enrichment(
     receipts: DataFrame,
-    prepared_weather: DataFrame,
+    read_weather: Callable[[], DataFrame],
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
@@ -63,11 +65,10 @@ def start_enrichment(
     its additive class counts per restaurant-day to ``deltas/batch_id=<n>``.
     Counts add up across batches, so a late receipt simply adds to its
     day's counts; :func:`read_enrichment` sums them and derives the label.
+    ``read_weather`` gives the prepared weather, once for each micro-batch.
     """
-    prepared_weather = prepared_weather.persist()
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_enriched(warm_stream(batch, prepared_weather), output_dir, batch_id)
+        _write_enriched(warm_stream(batch, read_weather()), output_dir, batch_id)
 
     writer = receipts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
@@ -187,7 +188,7 @@ def start_late_receipts(
 
 def start_quarantine(
     receipts: DataFrame,
-    prepared_weather: DataFrame,
+    read_weather: Callable[[], DataFrame],
     output_dir: str,
     checkpoint_dir: str,
     year: int = schemas.DEFAULT_YEAR,
@@ -196,11 +197,10 @@ def start_quarantine(
     """Validate receipts as they arrive: rows the enrichment cannot use go
     to ``quarantine/`` with their reason, the rest to ``accepted/``; both
     written per micro-batch under its id, so together they hold every
-    arriving row exactly once."""
-    prepared_weather = prepared_weather.persist()
-
+    arriving row exactly once.  ``read_weather`` gives the prepared weather,
+    once for each micro-batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        reasoned = quality.classify(batch, prepared_weather, year).persist()
+        reasoned = quality.classify(batch, read_weather(), year).persist()
         try:
             reasoned.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
                 batch_folder(f"{output_dir}/quarantine", batch_id)

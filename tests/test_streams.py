@@ -84,17 +84,38 @@ def test_enrichment_stream_with_restart_equals_batch(spark, scratch):
     weather = prepare.prepare_weather(read_weather(spark, tables))
     days = sorted({r[-1].date() for r in RECEIPTS})
     _split_receipts(f"{scratch}/src", [r for r in RECEIPTS if r[-1].date() <= days[1]])
-    first = drain(rs.start_enrichment(_receipt_stream(spark, f"{scratch}/src"), weather, f"{scratch}/out", f"{scratch}/ck", available_now=True))
+    first = drain(rs.start_enrichment(_receipt_stream(spark, f"{scratch}/src"), lambda: weather, f"{scratch}/out", f"{scratch}/ck", available_now=True))
     assert _batches(first) == 2
     later = [r for r in RECEIPTS if r[-1].date() > days[1]]
     write_split(f"{scratch}/src2", later, RECEIPT_SCHEMA, key=lambda r: r[-1].date())
     for name in sorted(os.listdir(f"{scratch}/src2")):
         os.rename(f"{scratch}/src2/{name}", f"{scratch}/src/z-{name}")
-    second = drain(rs.start_enrichment(_receipt_stream(spark, f"{scratch}/src"), weather, f"{scratch}/out", f"{scratch}/ck", available_now=True))
+    second = drain(rs.start_enrichment(_receipt_stream(spark, f"{scratch}/src"), lambda: weather, f"{scratch}/out", f"{scratch}/ck", available_now=True))
     assert _batches(second) == len(days) - 2
     assert_same_rows(rows_of_spark(rs.read_enrichment(spark, f"{scratch}/out")), rows_of_spark(enrichment.enriched_receipts(spark, tables)))
 
 
+def test_enrichment_stream_uses_weather_written_after_its_start(spark, scratch):
+    tables = write_tables(os.path.join(scratch, "tables"))
+    days = sorted({r[-1].date() for r in RECEIPTS})
+    _split_receipts(f"{scratch}/src", RECEIPTS)
+    prepare.prepare_weather(read_weather(spark, tables)).where("false").write.parquet(f"{scratch}/weather")
+    reads = []
+
+    def current_weather():
+        reads.append(len(reads))
+        if len(reads) == 2:  # the readings come while the second micro-batch starts
+            prepare.prepare_weather(read_weather(spark, tables)).write.mode("append").parquet(f"{scratch}/weather")
+        return spark.read.parquet(f"{scratch}/weather")
+
+    drain(rs.start_enrichment(_receipt_stream(spark, f"{scratch}/src"), current_weather, f"{scratch}/out", f"{scratch}/ck", available_now=True))
+    assert len(reads) == len(days)
+    expected = enrichment.warm_enriched_receipts(spark, tables).where(F.to_date("arrived_at") > F.lit(days[0]))
+    found = rs.read_enrichment(spark, f"{scratch}/out").select("id", "avg_tmpr_c")
+    assert_same_rows(rows_of_spark(found), rows_of_spark(expected.select("id", "avg_tmpr_c")))
+    assert not found.isEmpty()
+
+
 def test_daily_stats_stream_counts_late_rows(spark, scratch):
     tables = write_tables(os.path.join(scratch, "tables"))
     weather = prepare.prepare_weather(read_weather(spark, tables))
@@ -122,7 +143,7 @@ def test_late_and_quarantine_streams(spark, scratch):
     drain(rs.start_late_receipts(_receipt_stream(spark, f"{scratch}/src"), f"{scratch}/late", f"{scratch}/ck1", available_now=True))
     late = spark.read.parquet(f"{scratch}/late")
     assert_same_rows(rows_of_spark(late), rows_of_spark(quality.late_receipts(read_receipts(spark, tables))))
-    drain(rs.start_quarantine(_receipt_stream(spark, f"{scratch}/src"), weather, f"{scratch}/q", f"{scratch}/ck2", available_now=True))
+    drain(rs.start_quarantine(_receipt_stream(spark, f"{scratch}/src"), lambda: weather, f"{scratch}/q", f"{scratch}/ck2", available_now=True))
     quarantined = spark.read.parquet(f"{scratch}/q/quarantine").drop("batch_id")
     accepted = spark.read.parquet(f"{scratch}/q/accepted").drop("batch_id")
     assert_same_rows(rows_of_spark(quarantined), rows_of_spark(quality.quarantine(read_receipts(spark, tables), weather)))
