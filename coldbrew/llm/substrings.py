@@ -5,6 +5,8 @@ are found once, through the dictionary of distinct phrases.  Only phrases that
 share a trigger but differ elsewhere are compared string by string: the strings
 that start in them, the suffixes of the dictionary, are sorted by the hash of
 their first bytes, which brings equal ones together in the order of documents.
+A trigger that very many phrases share would fill one task; such phrases are
+split into their strings before they are dealt out.
 """
 
 from __future__ import annotations
@@ -15,40 +17,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldbrew.llm.common import small_batches, stage, texts
-from coldbrew.llm.parsing import Powers, parse, string_hashes
+from coldbrew.llm.parsing import TRIGGER_BYTES, Powers, parse, string_hashes
 
 #: Bytes of text whose phrases one task compares at a time.
 BUCKET_BYTES = 64 << 20
 #: Parts of a bucket in which strings are compared; each phrase has many.
 PARTS = 8
+#: Triggers are counted in this many slots for each bucket, up to the most.  A
+#: slot with more than ``CROWDED`` times the average number of phrases is split.
+SLOTS, MOST_SLOTS, CROWDED = 64, 1 << 24, 8
 _BLOCK = {"trigger": np.uint64, "content": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.uint8}
 FOUND = "doc_id long, first int, last int, trigger long, repeated boolean"
 
 
-def _phrase_blocks(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+def _repeats(content: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Which entries have the content of one with a smaller ``doc_id``."""
+    order = np.lexsort((doc_id, content))
+    new = np.append(True, np.diff(content[order]) != 0)[: len(order)]
+    result = np.zeros(len(order), bool)
+    result[order] = doc_id[order] > doc_id[order][new][np.cumsum(new) - 1]
+    return result
+
+
+def _phrases(ids: pa.Array, raws: list[bytes], length: int, powers: Powers) -> dict[str, np.ndarray]:
+    """The phrases of a batch of texts; ``row`` is the place of their text."""
+    parsed, none = [parse(raw, length, powers) for raw in raws], [np.zeros(0, np.int64)]
+    counts = [len(p.first) for p in parsed]
+    return {
+        "trigger": np.concatenate([p.trigger for p in parsed] or none).view(np.uint64),
+        "content": np.concatenate([p.content for p in parsed] or none).view(np.uint64),
+        "doc_id": np.repeat(ids.to_numpy(), counts),
+        "first": np.concatenate([p.first for p in parsed] or none),
+        "size": np.concatenate([p.last - p.first for p in parsed] or none),
+        "row": np.repeat(np.arange(len(raws)), counts),
+    }
+
+
+def _crowded_slots(documents: DataFrame, length: int, slots: int, limit: int) -> np.ndarray:
+    """The slots of triggers that hold more than ``limit`` phrases, not counting
+    those that one batch of texts already shows to be repeated."""
+
+    def run(batches):
+        powers, counts = Powers(), np.zeros(slots, np.int64)
+        for batch in small_batches(batches):
+            found = _phrases(batch.column("doc_id"), [text.encode() for text in texts(batch)], length, powers)
+            new = ~_repeats(found["content"], found["doc_id"])
+            np.add.at(counts, (found["trigger"][new] % np.uint64(slots)).astype(np.int64), 1)
+        slot = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "phrases"])
+
+    counted = documents.mapInArrow(run, "slot long, phrases long").groupBy("slot").agg(F.sum("phrases").alias("phrases"))
+    return np.array([row.slot for row in counted.where(F.col("phrases") > limit).collect()], np.uint64)
+
+
+def _split(found: dict[str, np.ndarray], raws: list[bytes], length: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Each string of the given phrases as a phrase of its own, with its hash as
+    trigger, and which of them repeat another."""
+    parts = [
+        raws[row][first : first + size + length]
+        for row, first, size in zip(*(found[name].tolist() for name in ("row", "first", "size")), strict=True)
+    ]
+    sizes = found["size"] + 1
+    hashes = string_hashes(b"".join(parts), sizes + length - 1, length)
+    inside = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    owner = np.repeat(found["doc_id"], sizes)
+    strings = {
+        "trigger": hashes,
+        "content": hashes,
+        "doc_id": owner,
+        "first": np.repeat(found["first"], sizes) + inside,
+        "size": np.zeros(len(hashes), np.int64),
+    }
+    return strings, _repeats(hashes, owner)
+
+
+def _phrase_blocks(documents: DataFrame, length: int, buckets: int, slots: int, crowded: np.ndarray) -> DataFrame:
     """Phrases of many documents, packed column by column for each bucket of
-    triggers."""
+    triggers.
+
+    Phrases that repeat another of their batch need no comparison: they go to
+    negative buckets, by document.  Phrases in crowded slots are split into
+    their strings, so that a trigger that very many documents share spreads
+    over all buckets.
+    """
 
     def run(batches):
         powers = Powers()
         for batch in small_batches(batches):
-            yield pack(batch.column("doc_id"), [parse(text.encode(), length, powers) for text in texts(batch)])
-
-    def pack(ids, parsed):
-        none = [np.zeros(0, np.int64)]
-        columns = {
-            "trigger": np.concatenate([p.trigger for p in parsed] or none).view(np.uint64),
-            "content": np.concatenate([p.content for p in parsed] or none),
-            "doc_id": np.repeat(ids.to_numpy(), [len(p.first) for p in parsed]),
-            "first": np.concatenate([p.first for p in parsed] or none),
-            "size": np.concatenate([p.last - p.first for p in parsed] or none),
-        }
-        bucket = (columns["trigger"] % np.uint64(buckets)).astype(np.int32)
+            raws = [text.encode() for text in texts(batch)]
+            found = _phrases(batch.column("doc_id"), raws, length, powers)
+            repeated = _repeats(found["content"], found["doc_id"])
+            split = ~repeated & np.isin(found["trigger"] % np.uint64(slots), crowded)
+            if split.any():
+                strings, again = _split({name: values[split] for name, values in found.items()}, raws, length)
+                found = {name: np.concatenate([found[name][~split], strings[name]]) for name in _BLOCK}
+                repeated = np.concatenate([repeated[~split], again])
+            yield pack(found, repeated)
+
+    def pack(found, repeated):
+        bucket = (found["trigger"] % np.uint64(buckets)).astype(np.int64)
+        bucket = np.where(repeated, -1 - found["doc_id"] % buckets, bucket)
         order = np.argsort(bucket, kind="stable")
         present, starts = np.unique(bucket[order], return_index=True)
         ends = np.append(starts[1:], len(order))[: len(starts)]
         packed = [
-            pa.array([columns[name][order[a:b]].astype(kind).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+            pa.array([found[name][order[a:b]].astype(kind).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
             for name, kind in _BLOCK.items()
         ]
         return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *packed], ["bucket", *_BLOCK])
@@ -56,13 +129,15 @@ def _phrase_blocks(documents: DataFrame, length: int, buckets: int) -> DataFrame
     return documents.mapInArrow(run, "bucket int, " + ", ".join(f"{name} binary" for name in _BLOCK))
 
 
-def _compare_phrases(table: pa.Table) -> pa.Table:
+def _compare_phrases(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Phrases of one bucket that repeat one of an earlier document, and those
     whose trigger occurs with other contents too, in the first document with
     their content."""
     trigger, content, doc_id, first, size = (
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in _BLOCK.items()
     )
+    if key[0].as_py() < 0:
+        return _found(doc_id, first, size, trigger, np.ones(len(first), bool))
     order = np.lexsort((doc_id, content, trigger))
     trigger, content, doc_id = trigger[order], content[order], doc_id[order]
     new_trigger = np.append(True, trigger[1:] != trigger[:-1])
@@ -74,8 +149,11 @@ def _compare_phrases(table: pa.Table) -> pa.Table:
         np.minimum.reduceat(doc_id, starts) < np.maximum.reduceat(doc_id, starts)
     )
     kept = repeated | several[group]
-    first, last = first[order][kept], (first + size)[order][kept]
-    columns = [doc_id[kept], first, last.astype(np.int32), trigger[kept].view(np.int64), repeated[kept]]
+    return _found(doc_id[kept], first[order][kept], size[order][kept], trigger[kept], repeated[kept])
+
+
+def _found(doc_id, first, size, trigger, repeated) -> pa.Table:
+    columns = [doc_id, first, (first + size).astype(np.int32), trigger.view(np.int64), repeated]
     return pa.table([pa.array(column) for column in columns], ["doc_id", "first", "last", "trigger", "repeated"])
 
 
@@ -154,9 +232,12 @@ def repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame:
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // BUCKET_BYTES)
-    found = stage(
-        _phrase_blocks(documents, length, buckets).groupBy("bucket").applyInArrow(_compare_phrases, FOUND), "phrases"
-    )
+    slots = min(SLOTS * buckets, MOST_SLOTS)
+    # A smallest hash among n neighbours lasts (n + 1) / 2 places on average.
+    phrases = total * 2 // max(length - TRIGGER_BYTES + 2, 2)
+    crowded = _crowded_slots(documents, length, slots, CROWDED * phrases // slots)
+    blocks = _phrase_blocks(documents, length, buckets, slots, crowded)
+    found = stage(blocks.groupBy("bucket").applyInArrow(_compare_phrases, FOUND), "phrases")
     suffixes = _suffixes(documents, found.where("not repeated").drop("repeated"), length)
     strings = suffixes.groupBy(F.pmod("trigger", F.lit(PARTS * buckets))).applyInArrow(
         _compare_suffixes(length), "doc_id long, first int, last int"

@@ -2,6 +2,7 @@
 
 import random
 
+from coldbrew.llm import substrings
 from coldbrew.llm.substrings import without_repeated_strings
 
 LENGTH = 50
@@ -47,6 +48,24 @@ def test_matches_brute_force(spark):
     assert actual == brute_force(rows)
 
 
+def test_one_line_in_most_documents(spark, monkeypatch):
+    """The shared line's triggers are crowded; its phrases are split, and the
+    result stays the same."""
+    pick, line = random.Random(8), "this made-up notice stands in most of the documents that the test builds"
+    rows = []
+    for number in range(600):
+        own = ["".join(pick.choices("abcdefgh ", k=pick.randrange(20, 90))) for _ in range(2)]
+        rows.append((number, own[0] + line + own[1] if number % 3 else own[0]))
+    rows += [(number + 1000, rows[number][1]) for number in range(0, 40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    split, seen = substrings._crowded_slots, []
+    monkeypatch.setattr(substrings, "_crowded_slots", lambda *args: seen.append(split(*args)) or seen[-1])
+    found = without_repeated_strings(documents, LENGTH)
+    actual = {r.doc_id: (sum(s.end - s.start for s in r.removed), bytes(r.kept)) for r in found.collect()}
+    assert len(seen[0])
+    assert actual == brute_force(rows)
+
+
 def test_extra_columns_and_empty_table(spark):
     schema = "doc_id long, text string, runs int, removed string, bucket int"
     assert without_repeated_strings(spark.createDataFrame([], schema)).collect() == []
