@@ -23,9 +23,10 @@ from coldbrew.llm.parsing import TRIGGER_BYTES, Powers, parse, string_hashes
 BUCKET_BYTES = 64 << 20
 #: Parts of a bucket in which strings are compared; each phrase has many.
 PARTS = 8
-#: Triggers are counted in this many slots for each bucket, up to the most.  A
-#: slot with more than ``CROWDED`` times the average number of phrases is split.
-SLOTS, MOST_SLOTS, CROWDED = 64, 1 << 24, 8
+#: Triggers are counted in this many slots for each bucket, up to the most.
+#: Phrases are split in every slot with more than ``CROWDED`` times the average
+#: number, and in none with less than half of that.
+SLOTS, MOST_SLOTS, CROWDED = 128, 1 << 24, 16
 _BLOCK = {"trigger": np.uint64, "content": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.uint8}
 FOUND = "doc_id long, first int, last int, trigger long, repeated boolean"
 
@@ -53,9 +54,14 @@ def _phrases(ids: pa.Array, raws: list[bytes], length: int, powers: Powers) -> d
     }
 
 
-def _crowded_slots(documents: DataFrame, length: int, slots: int, limit: int) -> np.ndarray:
-    """The slots of triggers that hold more than ``limit`` phrases, not counting
-    those that one batch of texts already shows to be repeated."""
+def _crowded_slots(documents: DataFrame, length: int, slots: int, phrases: int) -> np.ndarray:
+    """The slots of triggers that hold far more than their share of ``phrases``,
+    not counting those that one batch of texts already shows to be repeated.
+
+    A task reports only slots with more than ``CROWDED / 2`` times its own
+    average.  What it leaves out adds up to less than that many times the
+    overall average, so no slot above ``CROWDED`` times the average is missed.
+    """
 
     def run(batches):
         powers, counts = Powers(), np.zeros(slots, np.int64)
@@ -63,11 +69,11 @@ def _crowded_slots(documents: DataFrame, length: int, slots: int, limit: int) ->
             found = _phrases(batch.column("doc_id"), [text.encode() for text in texts(batch)], length, powers)
             new = ~_repeats(found["content"], found["doc_id"])
             np.add.at(counts, (found["trigger"][new] % np.uint64(slots)).astype(np.int64), 1)
-        slot = np.flatnonzero(counts)
+        slot = np.flatnonzero(counts * slots * 2 > CROWDED * counts.sum())
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "phrases"])
 
     counted = documents.mapInArrow(run, "slot long, phrases long").groupBy("slot").agg(F.sum("phrases").alias("phrases"))
-    return np.array([row.slot for row in counted.where(F.col("phrases") > limit).collect()], np.uint64)
+    return np.array([row.slot for row in counted.where(F.col("phrases") * slots * 2 > CROWDED * phrases).collect()], np.uint64)
 
 
 def _split(found: dict[str, np.ndarray], raws: list[bytes], length: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -235,7 +241,7 @@ def repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame:
     slots = min(SLOTS * buckets, MOST_SLOTS)
     # A smallest hash among n neighbours lasts (n + 1) / 2 places on average.
     phrases = total * 2 // max(length - TRIGGER_BYTES + 2, 2)
-    crowded = _crowded_slots(documents, length, slots, CROWDED * phrases // slots)
+    crowded = _crowded_slots(documents, length, slots, phrases)
     blocks = _phrase_blocks(documents, length, buckets, slots, crowded)
     found = stage(blocks.groupBy("bucket").applyInArrow(_compare_phrases, FOUND), "phrases")
     suffixes = _suffixes(documents, found.where("not repeated").drop("repeated"), length)
