@@ -115,21 +115,26 @@ def start_file_batches(
     micro-batch, the file it read and its data rows.
 
     The count per file is a distributed aggregate inside each micro-batch;
-    the report is written under the batch id, so replays replace.
+    the report is written under the batch id, so replays replace.  Header lines
+    are read as rows and taken off again, so that a file with nothing else is
+    reported too, with 0 rows.
     """
+    lines = (
+        spark.readStream.options(**CSV_OPTIONS)
+        .option("header", "false")
+        .option("maxFilesPerTrigger", 1)
+        .schema(schemas.STREAM_CONTRACT)
+        .csv(source_dir)
+    )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.input_file_name().alias("path")).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = batch.groupBy(F.input_file_name().alias("path")).agg((F.count(F.lit(1)) - 1).alias("row_count"))
         report = counts.select(
             F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "row_count"
         )
         report.write.mode("overwrite").parquet(batch_folder(report_dir, batch_id))
 
-    writer = (
-        export_stream(spark, source_dir, 1)
-        .writeStream.foreachBatch(record)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -66,11 +66,13 @@ def test_promotion_stream_rejects_a_wrong_header(spark, scratch):
 def test_file_batches_one_file_each(spark, scratch):
     tables = write_tables(os.path.join(scratch, "tables"))
     run_batch_enrichment(spark, tables, f"{scratch}/parquet", f"{scratch}/export")
+    with open(f"{scratch}/export/part-only-a-header.csv", "w") as handle:
+        handle.write(",".join(f.name for f in schemas.STREAM_CONTRACT.fields) + "\n")
     drain(promotion.start_file_batches(spark, f"{scratch}/export", f"{scratch}/report", f"{scratch}/ck"))
     report = promotion.read_file_batches(spark, f"{scratch}/report").collect()
     files = [f for f in os.listdir(f"{scratch}/export") if f.endswith(".csv")]
-    nonempty = [f for f in files if sum(1 for _ in open(f"{scratch}/export/{f}")) > 1]
-    assert sorted(r.file_name for r in report) == sorted(nonempty)
+    assert sorted(r.file_name for r in report) == sorted(files)
+    assert {r.row_count for r in report if r.file_name == "part-only-a-header.csv"} == {0}
     assert sorted(r.batch_id for r in report) == list(range(len(report)))
     assert sum(r.row_count for r in report) == spark.read.parquet(f"{scratch}/parquet").count()
 
