@@ -75,6 +75,9 @@ def nearest_readings(places: DataFrame, readings: DataFrame, max_distance_m: flo
 
     ``readings`` has ``date, lat, lng, avg_tmpr_c``.  Equally near readings are
     taken by the smallest station latitude, then longitude, then temperature.
+
+    Each reading is entered in up to nine cells, which Spark's size estimates
+    leave out; the hint keeps it from broadcasting them all.
     """
     cells = Cells(max_distance_m)
     entered = (
@@ -88,7 +91,7 @@ def nearest_readings(places: DataFrame, readings: DataFrame, max_distance_m: flo
         places.where(_on_globe("lat", "lng"))
         .select("date", "lat", "lng", band.alias("band"), cells.cell(band, F.col("lng")).alias("cell"))
         .distinct()
-        .join(entered, ["date", "band", "cell"])
+        .join(entered.hint("merge"), ["date", "band", "cell"])
         .withColumn("distance_m", distance_m(*(F.col(c) for c in ("lat", "lng", "station_lat", "station_lng"))))
         .where(F.col("distance_m") <= max_distance_m)
     )

@@ -13,6 +13,7 @@ from coldbrew.operators.stations import nearest_readings
 from coldbrew.plans import recovery, recovery_sql
 from coldbrew.plans.quality import quarantined_receipts
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from tests.test_plans import plan_text
 
 T = datetime.datetime
 
@@ -110,3 +111,13 @@ def test_busy_periods_of_made_up_receipts(spark):
         ("RES-1", T(2022, 1, 2, 0, 19, 59), T(2022, 1, 2, 0, 20), 2, 5.5),
     ]
     assert busy_periods(receipts.limit(0)).count() == 0
+
+
+def test_readings_are_not_broadcast(spark):
+    """They are entered in nine cells each, far more than their table's size tells."""
+    day = datetime.date(2022, 6, 1)
+    places = spark.createDataFrame([(day, 1.0, 1.0)], "date date, lat double, lng double")
+    readings = spark.createDataFrame([(day, 1.0, 1.0, 20.0)], "date date, lat double, lng double, avg_tmpr_c double")
+    found = nearest_readings(places, readings)
+    assert "Broadcast" not in plan_text(found)
+    assert found.first().avg_tmpr_c == 20.0
