@@ -3,7 +3,10 @@ here are made up for the tests."""
 
 import random
 
-from coldbrew.llm.personal_data import find_personal_data, passes_luhn, personal_data
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
+from coldbrew.llm.personal_data import find_personal_data, passes_luhn, personal_data, scan_documents
 
 
 def made_up_card(pick):
@@ -53,3 +56,17 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a@example.com", 0, "x", 0)] * 2 + [(2, None, 0, "x", 0), (3, long, None, None, None)]
     found = personal_data(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id, len(r.found), len(r.added)) for r in found) == [(1, 1, 0), (1, 1, 0), (2, 0, 0), (3, 1, 0)]
+
+
+def test_trees_learn_from_the_examples_of_all_documents(spark, monkeypatch):
+    fit, weights = GBTClassifier.fit, []
+
+    def weighed(trees, training):
+        weights.append(training.agg(F.sum("weight")).first()[0])
+        return fit(trees, training)
+
+    monkeypatch.setattr(GBTClassifier, "fit", weighed)
+    documents = spark.createDataFrame(list(made_up_documents(1200)), "doc_id long, text string")
+    personal_data(documents)
+    learned = scan_documents(documents).where("pmod(xxhash64(doc_id), 4) <> 0").select(F.inline("examples")).count()
+    assert weights == [learned] and learned > 20_000
