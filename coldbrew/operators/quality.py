@@ -173,10 +173,11 @@ def cell_day_mean(prepared_weather: DataFrame) -> DataFrame:
 def dedup_receipts(receipts: DataFrame) -> DataFrame:
     """One row per distinct receipt record (all 14 columns compared, NULLs equal).
 
-    Implemented as an aggregate over all columns, so copies collapse in the
-    map-side partial aggregation before any shuffle.
+    Copies have equal ids, so they meet when the rows are dealt by id.  Nearly
+    all rows are distinct: collapsing copies before that would hold whole input
+    files in memory and save little.
     """
-    return receipts.dropDuplicates()
+    return receipts.repartition("id").dropDuplicates()
 
 
 def _versions_by_id(receipts: DataFrame) -> DataFrame:

@@ -79,3 +79,9 @@ def test_enrichment_joins_without_shuffling_rows_when_statistics_are_small(spark
     text = plan_text(enrichment.enriched_receipts(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin LeftOuter" in text
     assert "SortMergeJoin" not in text
+
+
+def test_copies_are_removed_after_the_rows_are_dealt(spark):
+    """No aggregate holds the distinct rows of a whole input file."""
+    plan = plan_text(quality.receipts_dedup(spark, data_dir("sf0.001"))).partition("\n\n")[0]
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
