@@ -85,3 +85,8 @@ def test_copies_are_removed_after_the_rows_are_dealt(spark):
     """No aggregate holds the distinct rows of a whole input file."""
     plan = plan_text(quality.receipts_dedup(spark, data_dir("sf0.001"))).partition("\n\n")[0]
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+
+
+def test_the_directory_removes_copies_after_the_rows_are_dealt(spark):
+    plan = plan_text(quality.restaurant_directory(spark, data_dir("sf0.001"))).partition("\n\n")[0]
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
