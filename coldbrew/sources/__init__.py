@@ -9,7 +9,7 @@ from coldbrew.sources.tables import (
     read_weather,
     table_path,
 )
-from coldbrew.sources.writers import export_csv, read_export, write_bucketed, write_parquet
+from coldbrew.sources.writers import export_csv, export_stored, read_export, write_bucketed, write_parquet
 
 __all__ = [
     "read_csv_declared",
@@ -20,6 +20,7 @@ __all__ = [
     "read_weather",
     "table_path",
     "export_csv",
+    "export_stored",
     "read_export",
     "write_bucketed",
     "write_parquet",

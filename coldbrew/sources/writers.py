@@ -55,9 +55,26 @@ def export_csv(df: DataFrame, path: str, max_files: int = 8) -> None:
 
     The rows are redistributed round-robin, so files are equally large and only
     the final write narrows to that many tasks (a ``coalesce`` would narrow the
-    read and any joins before it too).
+    read and any joins before it too).  See :func:`export_stored` for a table.
     """
-    df.repartition(max_files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _write_csv(df.repartition(max_files), path)
+
+
+def export_stored(df: DataFrame, path: str, max_files: int = 8) -> None:
+    """:func:`export_csv` for plain columns of a stored table.
+
+    A table of more than ``max_files`` partitions is written as it is read,
+    several partitions to a file: that reads its compressed columns, a fraction
+    of the bytes that its rows take in a shuffle.
+    """
+    if df.rdd.getNumPartitions() > max_files:
+        _write_csv(df.coalesce(max_files), path)
+    else:
+        export_csv(df, path, max_files)
+
+
+def _write_csv(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -24,6 +24,7 @@ from coldbrew.sources import (
     read_declared,
     read_export,
     write_parquet,
+    writers,
 )
 from coldbrew.sources.tables import SchemaMismatch
 from coldbrew.sources.writers import CSV_OPTIONS
@@ -111,3 +112,16 @@ def test_enrichment_of_empty_csv_is_empty(spark, tmp_path):
     run = run_csv_enrichment(spark, *paths)
     assert (run.receipts_rows, run.weather_rows) == (0, 0)
     assert spark.read.parquet(run.parquet_path).count() == 0
+
+
+def test_a_stored_table_is_exported_without_moving_its_rows(spark, tmp_path, monkeypatch):
+    spark.range(0, 1000, 1, 40).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    monkeypatch.setattr(writers, "export_csv", None)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5m")  # one file each
+    try:
+        writers.export_stored(table, f"{tmp_path}/csv", 8)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert 1 < len(list((tmp_path / "csv").glob("*.csv"))) <= 8
+    assert sorted(row.id for row in read_export(spark, f"{tmp_path}/csv", table.schema).collect()) == list(range(1000))
