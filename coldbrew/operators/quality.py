@@ -186,8 +186,10 @@ def _versions_by_id(receipts: DataFrame) -> DataFrame:
     Rows with equal ``id`` are identical copies, so a distinct over all
     columns is the same as one per ``(receipt_id, id)``; it runs as a hash
     aggregate on the row itself, where keeping an arbitrary row per pair
-    would need a sort-based aggregate."""
-    return receipts.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS).dropDuplicates()
+    would need a sort-based aggregate.  The rows are dealt by receipt number,
+    so that grouping by it afterwards moves them no second time."""
+    numbered = receipts.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS)
+    return numbered.repartition("receipt_id").dropDuplicates()
 
 
 LATEST_VERSION_COLUMNS = ["receipt_id"] + [c for c in schemas.RECEIPT_COLUMNS if c != "receipt_id"] + ["versions"]
@@ -197,8 +199,8 @@ def latest_versions(receipts: DataFrame) -> DataFrame:
     """Per ``receipt_id`` the most recently arrived record (ties: larger id),
     with ``versions``, the number of distinct ids carrying the number.
 
-    Two aggregates: copies of a record collapse on ``(receipt_id, id)``, then
-    ``max_by`` picks the latest per number with partial aggregation.
+    Two aggregates after one shuffle: copies of a record collapse on
+    ``(receipt_id, id)``, then ``max_by`` picks the latest per number.
     """
     per_id = _versions_by_id(receipts)
     record = F.struct(*[F.col(c) for c in schemas.RECEIPT_COLUMNS])
@@ -226,11 +228,14 @@ def merge_latest_versions(current: DataFrame, current_ids: DataFrame, arrived: D
 
     Only the receipt numbers that arrived are recomputed: their current row
     and the new records meet in a small aggregate, while every other row of
-    the table passes through an anti-join unchanged.
+    the table passes through an anti-join unchanged.  When ``arrived`` is a
+    small stored table, Spark broadcasts its numbers and moves no row of
+    ``current``.
     """
     incoming = arrived.where(F.col("receipt_id").isNotNull()).select(*schemas.RECEIPT_COLUMNS)
-    touched = incoming.select("receipt_id").distinct()
-    new_pairs = version_ids(arrived).join(current_ids.select("receipt_id", "id"), ["receipt_id", "id"], "left_anti")
+    touched = incoming.select("receipt_id")
+    known = current_ids.select("receipt_id", "id").join(touched, "receipt_id", "left_semi")
+    new_pairs = version_ids(arrived).join(known, ["receipt_id", "id"], "left_anti")
     ids = current_ids.select("receipt_id", "id").unionByName(new_pairs)
     candidates = (
         current.join(touched, "receipt_id", "left_semi").select(*schemas.RECEIPT_COLUMNS).unionByName(incoming)

@@ -108,6 +108,13 @@ def weather_coverage_by_restaurant(spark: SparkSession, tables_dir: str, year: i
     )
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh work folder, so that it is computed once and its size is known."""
+    path = fresh_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def clean_enrichment(receipts: DataFrame, weather: DataFrame, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
     """The enrichment over cleaned inputs: each record once, one mean
     temperature per cell-day (lazy plan)."""
@@ -167,6 +174,7 @@ def merge_into_latest_versions(spark: SparkSession, arrived: DataFrame, target_r
     else:
         current = read_latest_versions(spark, target_root)
         current_ids = spark.read.parquet(f"{target_root}/ids").where(F.col("version") == current_version)
+        arrived = _stored(arrived, "arrived")
         table, ids = quality.merge_latest_versions(current, current_ids, arrived)
         version = current_version + 1
     ids.write.mode("overwrite").parquet(f"{target_root}/ids/version={version}")

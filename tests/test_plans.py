@@ -90,3 +90,8 @@ def test_copies_are_removed_after_the_rows_are_dealt(spark):
 def test_the_directory_removes_copies_after_the_rows_are_dealt(spark):
     plan = plan_text(quality.restaurant_directory(spark, data_dir("sf0.001"))).partition("\n\n")[0]
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+
+
+def test_latest_versions_move_each_receipt_once(spark):
+    plan = plan_text(quality.latest_receipt_versions(spark, data_dir("sf0.001"))).partition("\n\n")[0]
+    assert plan.count("Exchange") == 1
