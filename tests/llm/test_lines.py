@@ -35,10 +35,8 @@ def _edited(pick, line, edits):
     return line
 
 
-@pytest.mark.parametrize("spare_bits, words", [(5, (8, 61)), (14, (25, 61))])
-def test_lines_with_one_changed_word_are_found(spark, monkeypatch, spare_bits, words):
-    # Blocks that are 9 bits wider are those of a corpus with 512 times the lines.
-    monkeypatch.setattr(lines_module, "SPARE_BITS", spare_bits)
+@pytest.mark.parametrize("words", [(8, 61), (25, 61)])
+def test_lines_with_one_changed_word_are_found(spark, words):
     pick = random.Random(5)
     rows = []  # made-up lines, each with an edited copy
     for number in range(1000):
@@ -50,6 +48,37 @@ def test_lines_with_one_changed_word_are_found(spark, monkeypatch, spare_bits, w
     assert len(removed) >= 900
 
 
+def test_short_lines_are_found_whichever_word_is_changed(spark):
+    pick = random.Random(6)
+    rows = []  # made-up lines, each with a copy in which one word is replaced, added or missing
+    for number in range(600):
+        line = [f"w{word}" for word in pick.sample(range(5000), pick.randrange(5, lines_module.SHORT_WORDS))]
+        place, kind = pick.randrange(len(line)), number % 3
+        copy = line[:place] + ["new"] * (kind < 2) + line[place + (kind != 1) :]
+        rows += [(2 * number, " ".join(line)), (2 * number + 1, " ".join(copy))]
+    rows += [(2000, "by ann"), (2001, "by ann lee"), (2002, "by ann may"), (2003, "on ann lee")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {row.doc_id: row.kept_doc_id for row in repeated_lines(documents).collect()}
+    assert removed == {2 * number + 1: 2 * number for number in range(600)} | {2001: 2000, 2002: 2000}
+
+
+def _changed_lines(pick):
+    """Made-up documents of one line, half of them copies with two words replaced;
+    then the same with many others."""
+    lines = [[f"w{word}" for word in pick.sample(range(5000), 24)] for _ in range(100)]
+    rows = [(i, " ".join(line)) for i, line in enumerate([*lines, *(_edited(pick, line, 2) for line in lines)])]
+    others = [(1000 + i, " ".join(f"x{pick.randrange(10**9)}" for _ in range(24))) for i in range(20_000)]
+    return rows, rows + others
+
+
+def test_similar_lines_are_found_among_any_number_of_others(spark):
+    few, many = (
+        {tuple(row) for row in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        for rows in _changed_lines(random.Random(8))
+    )
+    assert few and few == many
+
+
 def test_fingerprint_is_the_majority_of_its_words():
     numbers = np.random.default_rng(4)
     words = [numbers.integers(0, 1 << 63, n, np.uint64) for n in (1, 2, 7, 300, 40_000, 5)]
@@ -60,7 +89,7 @@ def test_fingerprint_is_the_majority_of_its_words():
 
 
 def test_groups_among_unlike_lines_that_share_words(spark, monkeypatch):
-    monkeypatch.setattr(lines_module, "SPARE_BITS", -5)  # so that all lines meet in some block
+    monkeypatch.setattr(lines_module, "KEY_BITS", 3)  # so that all lines meet in some block
     pick = random.Random(7)
     lines = []  # made-up lines of few words, so that unlike ones share many pairs
     for _ in range(80):
