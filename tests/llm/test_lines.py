@@ -7,6 +7,7 @@ import pytest
 
 from coldbrew.llm import lines as lines_module
 from coldbrew.llm.lines import fingerprints, may_be_within_edits, repeated_lines, within_edits, without_lines, word_votes
+from corpus_pipeline import lines_stage
 
 
 def _distance(a, b):
@@ -79,6 +80,14 @@ def test_similar_lines_are_found_among_any_number_of_others(spark):
     assert few and few == many
 
 
+def test_the_corpus_loses_the_same_lines_among_any_number_of_others(spark):
+    few, many = (
+        {row.doc_id for row in lines_stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").where("text = ''").collect()}
+        for rows in _changed_lines(random.Random(9))
+    )
+    assert few and few == many
+
+
 def test_fingerprint_is_the_majority_of_its_words():
     numbers = np.random.default_rng(4)
     words = [numbers.integers(0, 1 << 63, n, np.uint64) for n in (1, 2, 7, 300, 40_000, 5)]
