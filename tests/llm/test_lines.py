@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coldbrew.llm import lines as lines_module
 from coldbrew.llm.lines import fingerprints, may_be_within_edits, repeated_lines, within_edits, without_lines, word_votes
@@ -88,6 +89,14 @@ def test_the_corpus_loses_the_same_lines_among_any_number_of_others(spark):
     assert few and few == many
 
 
+def test_few_unwanted_rows_are_joined_however_many_are_wanted(spark):
+    rows = spark.range(3_000_000).select(F.xxhash64("id").alias("key"), "id")
+    for wanted in (30_000, 300_000):
+        picked = lines_module.likely_wanted(rows, "key", rows.where(F.col("id") < wanted).select("key"))
+        found = picked.agg(F.count_if(F.col("id") < wanted), F.count("*")).first()
+        assert found[0] == wanted and found[1] < 1.1 * wanted
+
+
 def test_fingerprint_is_the_majority_of_its_words():
     numbers = np.random.default_rng(4)
     words = [numbers.integers(0, 1 << 63, n, np.uint64) for n in (1, 2, 7, 300, 40_000, 5)]
