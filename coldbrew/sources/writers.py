@@ -8,6 +8,7 @@ keeps every value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options shared by the export and every reader of it (batch or stream).
@@ -20,6 +21,11 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r][^,\r]*+)?+'
+#: A line that is a whole CSV record: each quoted field ends on it.  Spark skips
+#: blank lines only when it reads in parts, so these don't count.
+RECORD = rf"^(?![\x00-\x20]+\z){_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def write_parquet(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write ``df`` as Parquet, replacing ``path``; no directory partitioning.
@@ -65,23 +71,42 @@ def export_stored(df: DataFrame, path: str, max_files: int = 8) -> None:
 
     A table of more than ``max_files`` partitions is written as it is read,
     several partitions to a file: that reads its compressed columns, a fraction
-    of the bytes that its rows take in a shuffle.
+    of the bytes that its rows take in a shuffle.  Rows whose text holds line
+    breaks get files of their own, so that all others can be read in parts
+    (see :func:`read_export`).
     """
-    if df.rdd.getNumPartitions() > max_files:
-        _write_csv(df.coalesce(max_files), path)
-    else:
-        export_csv(df, path, max_files)
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    has_break = F.concat_ws("", *text).rlike("[\\r\\n]")
+    found = df.agg(F.count("*").alias("rows"), F.count_if(has_break).alias("broken")).first()
+    in_files = DataFrame.coalesce if df.rdd.getNumPartitions() > max_files else DataFrame.repartition
+    if not found.broken or max_files == 1:
+        _write_csv(in_files(df, max_files), path)
+        return
+    own = min(max(1, round(max_files * found.broken / found.rows)), max_files - 1)
+    _write_csv(in_files(df.where(~has_break), max_files - own), path)
+    _write_csv(in_files(df.where(has_break), own), path, "append")
 
 
-def _write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def _write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back under its declared schema, checking each header."""
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
-    )
+def read_export(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read headered CSV files under their declared schema, checking each header.
+
+    A file can be read in parts, by several tasks, if each of its lines is a
+    record.  One pass over the lines finds the files for which this is not so;
+    these are read whole.
+    """
+
+    def read(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+        return reader.option("multiLine", multi_line).schema(schema).csv(path)
+
+    lines = spark.read.option("lineSep", "\n").text(path)
+    file = F.col("_metadata.file_path")
+    whole = [row.file for row in lines.where(~F.col("value").rlike(RECORD)).select(file.alias("file")).distinct().collect()]
+    rows = read(False)
+    if whole:
+        rows = rows.where(~file.isin(whole)).unionByName(read(True).where(file.isin(whole)))
+    return rows.select(*schema.fieldNames())

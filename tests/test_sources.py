@@ -125,3 +125,26 @@ def test_a_stored_table_is_exported_without_moving_its_rows(spark, tmp_path, mon
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert 1 < len(list((tmp_path / "csv").glob("*.csv"))) <= 8
     assert sorted(row.id for row in read_export(spark, f"{tmp_path}/csv", table.schema).collect()) == list(range(1000))
+
+
+def test_only_files_with_line_breaks_in_a_value_are_read_whole(spark, tmp_path):
+    # Made-up names with awkward characters.
+    awkward = ['say "hi", ok', '"', "back\\slash", "  ", "tail\\", "a b", "'", ",", '","', "é"]
+    broken = ["line\nbreak", "line\r\nbreak", "end\r", "\r", '"\n"', "\n,"]
+    rows = [(i, name, None if i % 3 else name) for i, name in enumerate((awkward * 100) + broken)]
+    table = spark.createDataFrame(rows, "id long, name string, other string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for kept, files in ((table, 3), (table.where("id < 1000"), 3), (table.where("id >= 1000"), 3), (table, 1)):
+            kept = kept.repartition(2)
+            path = str(tmp_path / f"csv-{kept.count()}-{files}")
+            writers.export_stored(kept, path, files)
+            found = read_export(spark, path, table.schema)
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, kept.collect()))
+            assert len(list((tmp_path / path).glob("*.csv"))) <= files
+            if kept.count() >= 1000:
+                assert (found.rdd.getNumPartitions() > 8) == (files > 1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
