@@ -78,6 +78,16 @@ def last_committed_day(spark: SparkSession, table_root: str) -> datetime.date |
     return max(found) if found else None
 
 
+def weather_of_days(receipts: DataFrame, weather: DataFrame, year: int = schemas.DEFAULT_YEAR) -> DataFrame:
+    """The prepared readings of the days on which prepared ``receipts`` fall.
+
+    A day's arrivals fall on few days, so a merge doesn't send the readings of a
+    whole year to every task.
+    """
+    days = [row.date for row in receipts.select("date").where("date is not null").distinct().collect()]
+    return prepare.prepare_weather(weather, year).where(F.col("date").isin(days))
+
+
 def merge_arrival_day(
     spark: SparkSession,
     tables_dir: str,
@@ -92,8 +102,8 @@ def merge_arrival_day(
     arrived = read_receipts(spark, tables_dir).where(
         F.to_date("arrived_at").between(F.lit(first_day), F.lit(last_day))
     )
-    weather = prepare.prepare_weather(read_weather(spark, tables_dir), year)
-    new_rows = enrich.warm_enriched(prepare.prepare_receipts(arrived, year), weather)
+    receipts = prepare.prepare_receipts(arrived, year)
+    new_rows = enrich.warm_enriched(receipts, weather_of_days(receipts, read_weather(spark, tables_dir), year))
     touched = new_rows.select(
         F.col("restaurant_franchise_id").alias("__rid"), F.col("date").alias("__day")
     ).distinct()

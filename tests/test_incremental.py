@@ -73,3 +73,11 @@ def test_a_repeated_run_that_fails_while_writing_loses_no_row(spark, monkeypatch
     with pytest.raises(Exception, match="stopped"):
         inc.merge_arrival_day(spark, tables, root, day)
     assert_same_rows(rows_of_spark(inc.current_table(spark, root)), before)
+
+
+def test_a_merge_reads_only_the_weather_of_the_days_it_touches(spark):
+    receipts = spark.sql("select explode(array(date'2022-05-16', date'2022-05-18', null)) as date")
+    weather = spark.sql("select explode(sequence(20220501, 20220531)) as wthr_date, 1.0D as lat, 2.0D as lng, 3.0D as avg_tmpr_c")
+    found = inc.weather_of_days(receipts, weather)
+    assert sorted(row.wthr_date for row in found.collect()) == [20220516, 20220518]
+    assert inc.weather_of_days(receipts.where("false"), weather).isEmpty()
