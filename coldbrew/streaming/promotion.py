@@ -2,14 +2,17 @@
 
 The batch job exports the 22-column layout; this stream reads that folder
 under the same declared schema, one file per micro-batch, oldest first, adds
-``promo_cold_drinks`` and appends headered CSV.  A checkpoint records which
-files were consumed, so a restart never emits a consumed file again.  Input
+``promo_cold_drinks`` and appends headered CSV.  The stream itself carries the
+names of the files; each micro-batch reads its file by several tasks.  A
+checkpoint records which files were consumed, and each micro-batch has an output
+folder of its own, so a restart never emits a consumed file again.  Input
 files are deleted after consumption only on request, for staging folders the
 job owns.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldbrew import schemas
 from coldbrew.operators.enrich import with_promo_flag
-from coldbrew.sources.writers import CSV_OPTIONS
+from coldbrew.sources.writers import CSV_OPTIONS, read_export
 from coldbrew.streaming.sinks import batch_folder, drain, read_batches
 
 PROMOTION_OUTPUT = T.StructType(
@@ -25,27 +28,25 @@ PROMOTION_OUTPUT = T.StructType(
 )
 
 
-def export_stream(
+FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def file_stream(
     spark: SparkSession,
     source_dir: str,
     max_files_per_trigger: int = 1,
     delete_consumed: bool = False,
 ) -> DataFrame:
-    """The export folder as a stream of 22-column rows.
-
-    The header of every file is checked against the declared schema, so a
-    file written in another column order fails the query instead of binding
-    values to the wrong names.
-    """
-    reader = (
-        spark.readStream.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .schema(schemas.STREAM_CONTRACT)
-    )
+    """The paths of the files in a folder as a stream, oldest first; their
+    content is not read."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", max_files_per_trigger).schema(FILES)
     if delete_consumed:
         reader = reader.option("cleanSource", "delete")
-    return reader.csv(source_dir)
+    return reader.load(source_dir).select("path")
+
+
+def _paths(batch: DataFrame) -> list[str]:
+    return [row.path for row in batch.collect()]
 
 
 def start_promotion(
@@ -63,17 +64,18 @@ def start_promotion(
 
     ``available_now`` drains the files present at start (still one file per
     micro-batch) and stops; otherwise new files are picked up as they come,
-    every ``processing_time`` if given, else back to back.
+    every ``processing_time`` if given, else back to back.  The header of every
+    file is checked against the declared schema, so a file written in another
+    column order fails the query instead of binding values to the wrong names.
     """
-    flagged = with_promo_flag(
-        export_stream(spark, source_dir, max_files_per_trigger, delete_consumed), threshold
-    )
-    writer = (
-        flagged.writeStream.format("csv")
-        .options(**CSV_OPTIONS)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if paths := _paths(batch):
+            flagged = with_promo_flag(read_export(spark, paths, schemas.STREAM_CONTRACT), threshold)
+            flagged.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(output_dir, batch_id))
+
+    files = file_stream(spark, source_dir, max_files_per_trigger, delete_consumed)
+    writer = files.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -82,9 +84,13 @@ def start_promotion(
 
 
 def read_promotion_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed stream output as a batch table (the sink's log decides
-    which files count)."""
-    return spark.read.options(**CSV_OPTIONS).schema(PROMOTION_OUTPUT).csv(output_dir)
+    """The stream output so far as a batch table."""
+    try:
+        return read_export(spark, output_dir, PROMOTION_OUTPUT)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PROMOTION_OUTPUT)  # no file consumed yet
 
 
 def run_promotion(

@@ -63,6 +63,18 @@ def test_promotion_stream_rejects_a_wrong_header(spark, scratch):
         drain(query)
 
 
+def test_several_tasks_read_one_exported_file(spark, scratch):
+    columns = [F.lit("1").try_cast(f.dataType).alias(f.name) for f in schemas.STREAM_CONTRACT.fields]
+    spark.range(2000).select(*columns).coalesce(1).write.option("header", True).csv(f"{scratch}/in")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        got = promotion.run_promotion(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+        assert got.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len([f for f in os.listdir(f"{scratch}/out/batch_id=0") if f.endswith(".csv")]) > 2
+
+
 def test_file_batches_one_file_each(spark, scratch):
     tables = write_tables(os.path.join(scratch, "tables"))
     run_batch_enrichment(spark, tables, f"{scratch}/parquet", f"{scratch}/export")
