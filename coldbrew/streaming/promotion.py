@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coldbrew import schemas
 from coldbrew.operators.enrich import with_promo_flag
 from coldbrew.sources.writers import CSV_OPTIONS, read_export
-from coldbrew.streaming.sinks import batch_folder, drain, read_batches
+from coldbrew.streaming.sinks import batch_folder, drain, read_batches, write_batch
 
 PROMOTION_OUTPUT = T.StructType(
     schemas.STREAM_CONTRACT.fields + [T.StructField("promo_cold_drinks", T.BooleanType())]
@@ -120,27 +119,15 @@ def start_file_batches(
     """Consume an export folder one file per micro-batch and record, per
     micro-batch, the file it read and its data rows.
 
-    The count per file is a distributed aggregate inside each micro-batch;
-    the report is written under the batch id, so replays replace.  Header lines
-    are read as rows and taken off again, so that a file with nothing else is
-    reported too, with 0 rows.
+    The rows are counted by several tasks; the report is written under the batch
+    id, so replays replace.  A file with nothing but a header has 0 rows.
     """
-    lines = (
-        spark.readStream.options(**CSV_OPTIONS)
-        .option("header", "false")
-        .option("maxFilesPerTrigger", 1)
-        .schema(schemas.STREAM_CONTRACT)
-        .csv(source_dir)
-    )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.input_file_name().alias("path")).agg((F.count(F.lit(1)) - 1).alias("row_count"))
-        report = counts.select(
-            F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "row_count"
-        )
-        report.write.mode("overwrite").parquet(batch_folder(report_dir, batch_id))
+        counts = [(path.rsplit("/", 1)[-1], read_export(spark, path, schemas.STREAM_CONTRACT).count()) for path in _paths(batch)]
+        write_batch(spark.createDataFrame(counts, FILE_BATCHES), report_dir, batch_id)
 
-    writer = lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
+    writer = file_stream(spark, source_dir).writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
